@@ -45,8 +45,8 @@ def parse_mixed_date(col: Column) -> Column:
 
 def parse_expiry(col: Column) -> Column:
     """First day of the month for ``M/yy`` or ``MM/yy`` text with month 1-12, else null."""
-    month = F.regexp_extract(col, EXPIRY_PATTERN, 1).cast("int")
-    yy = F.regexp_extract(col, EXPIRY_PATTERN, 2).cast("int")
+    month = F.regexp_extract(col, EXPIRY_PATTERN, 1).try_cast("int")
+    yy = F.regexp_extract(col, EXPIRY_PATTERN, 2).try_cast("int")
     year = yy + F.when(yy >= EXPIRY_CENTURY_PIVOT, F.lit(1900)).otherwise(F.lit(2000))
     valid = col.rlike(EXPIRY_PATTERN)
     return F.when(valid & month.between(1, 12), F.make_date(year, month, F.lit(1)))
@@ -54,9 +54,9 @@ def parse_expiry(col: Column) -> Column:
 
 def time_parts(col: Column) -> tuple[Column, Column, Column]:
     """Hour, minute and second of an ``H:M:S`` text, each null unless all are in range."""
-    hour = F.regexp_extract(col, TIME_PATTERN, 1).cast("int")
-    minute = F.regexp_extract(col, TIME_PATTERN, 2).cast("int")
-    second = F.regexp_extract(col, TIME_PATTERN, 3).cast("int")
+    hour = F.regexp_extract(col, TIME_PATTERN, 1).try_cast("int")
+    minute = F.regexp_extract(col, TIME_PATTERN, 2).try_cast("int")
+    second = F.regexp_extract(col, TIME_PATTERN, 3).try_cast("int")
     valid = col.rlike(TIME_PATTERN) & (hour < 24) & (minute < 60) & (second < 60)
     return F.when(valid, hour), F.when(valid, minute), F.when(valid, second)
 

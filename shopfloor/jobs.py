@@ -18,7 +18,7 @@ from shopfloor.functions.labels import availability_flag, sales_channel
 from shopfloor.functions.phone import normalize_phone, repair_country_code
 from shopfloor.functions.uuids import canonical_uuid, is_uuid
 from shopfloor.operators.sequence import dense_renumber
-from shopfloor.plans import cleaning, reports, star, timing
+from shopfloor.plans import analytics, cleaning, reports, star, timing, warehouse
 from shopfloor.sources.card_pages import assemble_card_table as assemble_cards
 from shopfloor.sources.store_api import parse_store_responses as parse_responses
 from shopfloor.sources.store_api import store_versions as versions_of_stores
@@ -254,3 +254,143 @@ def previous_sale_gap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_star_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return _written(spark, _star_lines(spark, source_dir), "sales_star_lines")
+
+
+# --- star schema integrity and the warehouse build ----------------------------
+
+def _raw(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    from shopfloor.sources.tables import RAW_TABLES
+    return {name: read_table(spark, source_dir, name) for name in RAW_TABLES}
+
+
+def _untyped(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return warehouse.untyped_tables(_raw(spark, source_dir))
+
+
+def type_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return warehouse.type_violations(_untyped(spark, source_dir))
+
+
+def null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return warehouse.null_violations(_untyped(spark, source_dir))
+
+
+def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return warehouse.primary_key_violations(_untyped(spark, source_dir))
+
+
+def foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return warehouse.foreign_key_violations(_untyped(spark, source_dir))
+
+
+def unmatched_sales_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return warehouse.unmatched_sales_impact(_untyped(spark, source_dir))
+
+
+def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    return warehouse.build_warehouse(spark, _raw(spark, source_dir), sess.fresh_dir(spark, "warehouse"))
+
+
+def write_table_once(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the clean customers as a new table, then show that a second write is refused."""
+    target = sess.fresh_dir(spark, "dim_users")
+    users = cleaning.clean_users(_users(spark, source_dir))
+    sinks.write_table_once(users, target)
+    try:
+        sinks.write_table_once(users, target)
+    except sinks.TableExistsError:
+        pass
+    else:
+        raise RuntimeError(f"second write to {target} was not refused")
+    return spark.read.parquet(target)
+
+
+# --- analytics -------------------------------------------------------------------
+
+def users_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.users_by_country(cleaning.clean_users(_users(spark, source_dir)))
+
+
+def card_provider_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.card_provider_counts(cleaning.clean_cards(_cards(spark, source_dir)))
+
+
+def yearly_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.yearly_revenue_growth(_star_lines(spark, source_dir))
+
+
+def join_year_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.join_year_cohorts(_star_lines(spark, source_dir),
+                                       cleaning.clean_users(_users(spark, source_dir)))
+
+
+def repeat_buyers_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.repeat_buyers_by_year(_star_lines(spark, source_dir))
+
+
+def locality_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.locality_revenue(_star_lines(spark, source_dir), _stores(spark, source_dir))
+
+
+def removed_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.removed_product_sales(_star_lines(spark, source_dir), _enriched(spark, source_dir))
+
+
+def daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.daily_sales(_star_lines(spark, source_dir))
+
+
+def hourly_sales_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.hourly_sales_profile(_gap_lines(spark, source_dir))
+
+
+def web_share_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.web_share_by_year(_star_lines(spark, source_dir))
+
+
+def store_opening_decade_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.store_opening_decade_revenue(_star_lines(spark, source_dir), _stores(spark, source_dir))
+
+
+def revenue_by_country_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.revenue_by_country_month(_star_lines(spark, source_dir))
+
+
+def revenue_by_weight_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.revenue_by_weight_class(_star_lines(spark, source_dir))
+
+
+def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.revenue_by_category(_star_lines(spark, source_dir))
+
+
+def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.top_products_by_revenue(_star_lines(spark, source_dir))
+
+
+def customer_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_revenue(_star_lines(spark, source_dir))
+
+
+def card_provider_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    star_lines = star.sales_star_lines(_orders(spark, source_dir), _stores(spark, source_dir),
+                                       _enriched(spark, source_dir), _instants(spark, source_dir),
+                                       extra=("card_number",))
+    return analytics.card_provider_sales(star_lines, cleaning.clean_cards(_cards(spark, source_dir)))
+
+
+def sales_by_time_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.sales_by_time_period(_orders(spark, source_dir), _enriched(spark, source_dir),
+                                          _dates(spark, source_dir))
+
+
+def store_revenue_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.store_revenue_rank(_star_lines(spark, source_dir))
+
+
+def revenue_per_staff(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.revenue_per_staff(_star_lines(spark, source_dir), _stores(spark, source_dir))
+
+
+def monthly_revenue_running_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.monthly_revenue_running_total(_star_lines(spark, source_dir))

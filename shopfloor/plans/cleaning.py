@@ -108,14 +108,21 @@ STORE_COLUMNS = ("index", "address", "longitude", "lat", "locality", "store_code
                  "country_code", "continent")
 
 
-def clean_stores(stores: DataFrame) -> DataFrame:
-    """Clean stores from the raw store records; index renumbered in store_id order."""
+def clean_stores_untyped(stores: DataFrame) -> DataFrame:
+    """Clean stores with staff_numbers still a double (before the smallint check)."""
     kept = stores_before_typing(stores)
     renumbered = dense_renumber(kept, "store_id", "_new_index")
-    return renumbered.select(
-        *[F.col("_new_index").alias("index") if c == "index"
-          else to_smallint(F.col(c)).alias(c) if c == "staff_numbers"
-          else F.col(c) for c in STORE_COLUMNS])
+    return renumbered.select(*[F.col("_new_index").alias("index") if c == "index" else F.col(c)
+                               for c in STORE_COLUMNS])
+
+
+def type_stores(untyped: DataFrame) -> DataFrame:
+    return with_columns_in_place(untyped, {"staff_numbers": to_smallint(F.col("staff_numbers"))})
+
+
+def clean_stores(stores: DataFrame) -> DataFrame:
+    """Clean stores from the raw store records; index renumbered in store_id order."""
+    return type_stores(clean_stores_untyped(stores))
 
 
 # --- products --------------------------------------------------------------
@@ -137,6 +144,11 @@ def product_price(raw_price: F.Column) -> F.Column:
     return strip_char(raw_price, POUND).try_cast(PRICE_TYPE)
 
 
+def products_before_typing(clean: DataFrame) -> DataFrame:
+    """Clean products with the derived weight class, text columns not yet typed."""
+    return clean.withColumn("weight_class", weight_class(F.col("weight")))
+
+
 def enrich_products(clean: DataFrame) -> DataFrame:
     """Typed products: decimal price, weight class, availability flag, date and lower-case uuid."""
     return clean.select(

@@ -70,8 +70,11 @@ def lines_with_instants(orders: DataFrame, instants: DataFrame) -> DataFrame:
 
 
 def sales_star_lines(orders: DataFrame, stores: DataFrame, products: DataFrame,
-                     instants: DataFrame) -> DataFrame:
-    """One denormalised row per matched sale line with instant, store, product, price and revenue."""
+                     instants: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One denormalised row per matched sale line with instant, store, product, price and revenue.
+
+    ``extra`` names further sale-line columns to carry along (such as card_number).
+    """
     s = store_dim(stores).select("store_code", "store_type", "country_code")
     p = product_dim(products).select("product_code", "category", "weight_class", "product_price")
     d = instant_dim(instants)
@@ -86,6 +89,7 @@ def sales_star_lines(orders: DataFrame, stores: DataFrame, products: DataFrame,
         "product_code", "category", "weight_class",
         "product_quantity", "product_price",
         revenue(F.col("product_quantity"), F.col("product_price")).alias("revenue"),
+        *extra,
     )
 
 
