@@ -18,7 +18,9 @@ from shopfloor.functions.labels import availability_flag, sales_channel
 from shopfloor.functions.phone import normalize_phone, repair_country_code
 from shopfloor.functions.uuids import canonical_uuid, is_uuid
 from shopfloor.operators.sequence import dense_renumber
-from shopfloor.plans import analytics, cleaning, reports, star, timing, warehouse
+from shopfloor.plans import analytics, cleaning, estimates, reports, star, timing, warehouse
+from shopfloor.streaming import orders_load, sales
+from shopfloor.streaming import tables as stream_tables
 from shopfloor.sources.card_pages import assemble_card_table as assemble_cards
 from shopfloor.sources.store_api import parse_store_responses as parse_responses
 from shopfloor.sources.store_api import store_versions as versions_of_stores
@@ -394,3 +396,62 @@ def revenue_per_staff(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_revenue_running_total(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.monthly_revenue_running_total(_star_lines(spark, source_dir))
+
+
+# --- estimates and customer linkage ---------------------------------------------
+
+def approx_distinct_buyers_per_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_distinct_buyers_per_store(_orders(spark, source_dir))
+
+
+def approx_distinct_buyers_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_distinct_buyers_per_month(_gap_lines(spark, source_dir))
+
+
+def approx_quantity_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_quantity_percentiles(_orders(spark, source_dir))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_top_products(_orders(spark, source_dir))
+
+
+def linked_customers_by_card(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.linked_customers_by_card(_orders(spark, source_dir))
+
+
+# --- streaming -------------------------------------------------------------------
+
+def _stream_of(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    return stream_tables.file_stream(spark, source_dir, f"{table}.parquet")
+
+
+def stream_store_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the store totals stream over the landed sale lines and return the totals table."""
+    run = sess.fresh_dir(spark, "stream_store_sales")
+    sales.run_store_sales(_stream_of(spark, source_dir, "orders_table"), _stores(spark, source_dir),
+                          f"{run}/table", f"{run}/checkpoint")
+    return sales.read_store_sales(spark, f"{run}/table")
+
+
+def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the daily revenue stream over the landed sale lines and return the daily table."""
+    run = sess.fresh_dir(spark, "stream_daily_revenue")
+    sales.run_daily_revenue(_stream_of(spark, source_dir, "orders_table"), _enriched(spark, source_dir),
+                            _instants(spark, source_dir), f"{run}/table", f"{run}/checkpoint")
+    return sales.read_daily_revenue(spark, f"{run}/table")
+
+
+def stream_store_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the landed store API responses as a stream and return the store table."""
+    run = sess.fresh_dir(spark, "stream_store_snapshots")
+    sales.run_store_snapshots(_stream_of(spark, source_dir, "store_responses"),
+                              f"{run}/table", f"{run}/checkpoint")
+    return sales.read_store_snapshots(spark, f"{run}/table")
+
+
+def incremental_orders_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the landed sale-line files into a fact table, restartably, and return the fact table."""
+    run = sess.fresh_dir(spark, "orders_load")
+    return orders_load.load_orders(spark, source_dir, "orders_table.parquet",
+                                   f"{run}/fact", f"{run}/checkpoint")
