@@ -52,19 +52,24 @@ def parse_expiry(col: Column) -> Column:
     return F.when(valid & month.between(1, 12), F.make_date(year, month, F.lit(1)))
 
 
+def time_value(col: Column) -> Column:
+    """The time of day as a timestamp on the epoch day, or null.
+
+    The pattern guard keeps one or two digits per field; Spark's ``H:m:s``
+    parser checks the ranges (so 24:00:00 and 12:60:00 are null).
+    """
+    return F.when(col.rlike(TIME_PATTERN), F.try_to_timestamp(col, F.lit("H:m:s")))
+
+
 def time_parts(col: Column) -> tuple[Column, Column, Column]:
-    """Hour, minute and second of an ``H:M:S`` text, each null unless all are in range."""
-    hour = F.regexp_extract(col, TIME_PATTERN, 1).try_cast("int")
-    minute = F.regexp_extract(col, TIME_PATTERN, 2).try_cast("int")
-    second = F.regexp_extract(col, TIME_PATTERN, 3).try_cast("int")
-    valid = col.rlike(TIME_PATTERN) & (hour < 24) & (minute < 60) & (second < 60)
-    return F.when(valid, hour), F.when(valid, minute), F.when(valid, second)
+    """Hour, minute and second of an ``H:M:S`` text, each null unless the time is valid."""
+    value = time_value(col)
+    return F.hour(value), F.minute(value), F.second(value)
 
 
 def parse_time(col: Column) -> Column:
     """The time of day as padded ``HH:mm:ss`` text, or null (24:00:00 included)."""
-    hour, minute, second = time_parts(col)
-    return F.when(hour.isNotNull(), F.format_string("%02d:%02d:%02d", hour, minute, second))
+    return F.date_format(time_value(col), "HH:mm:ss")
 
 
 def sale_instant(year: Column, month: Column, day: Column, time_of_day: Column) -> Column:
