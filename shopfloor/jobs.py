@@ -154,10 +154,7 @@ def canonical_uuids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    orders = read_table(spark, source_dir, "orders_table")
-    # Grouping on every column treats nulls as equal, as row identity requires.
-    counted = orders.groupBy(*orders.columns).agg(F.count(F.lit(1)).alias("copies"))
-    return counted.where(F.col("copies") > 1).select("index", "copies")
+    return cleaning.duplicate_rows(read_table(spark, source_dir, "orders_table"), "index")
 
 
 # --- sources to raw tables ---------------------------------------------------

@@ -43,22 +43,18 @@ def approx_percentiles(df: DataFrame, group_cols: list, value: str, percentages:
 
 
 def _misra_gries(key: str, counters: int):
-    """A mapInPandas function: one Misra-Gries summary per task, plus the task's row count."""
+    """A mapInPandas function: one Misra-Gries summary per task."""
     def summarize(batches):
         counts: dict = {}
-        rows = 0
         for pdf in batches:
-            rows += len(pdf)
             keys = pdf[key].dropna()
             for k, c in keys.value_counts().items():
                 counts[k] = counts.get(k, 0) + int(c)
             if len(counts) > 4 * counters:
                 counts = _reduce(counts, counters)
         summary = _reduce(counts, counters)
-        out = pd.DataFrame({"key": list(summary.keys()), "count": list(summary.values()),
-                            "rows": [0] * len(summary)})
-        yield pd.concat([out, pd.DataFrame({"key": [None], "count": [0], "rows": [rows]})],
-                        ignore_index=True)
+        yield pd.DataFrame({"key": pd.Series(list(summary.keys()), dtype="object"),
+                            "count": pd.Series(list(summary.values()), dtype="int64")})
     return summarize
 
 
@@ -82,10 +78,8 @@ def heavy_hitters(df: DataFrame, key: str, share: float, error: float | None = N
         error = min(0.001, share / 10)
     counters = math.ceil(1 / error)
     partial = df.select(F.col(key).cast("string").alias("key")).mapInPandas(
-        _misra_gries("key", counters), "key string, count long, rows long")
-    merged = partial.groupBy("key").agg(F.sum("count").alias("estimate"), F.sum("rows").alias("rows"))
-    total = merged.where(F.col("key").isNull()).select("rows").first()
-    n = total["rows"] if total else 0
-    threshold = (share - error) * n
-    return (merged.where(F.col("key").isNotNull() & (F.col("estimate") >= F.lit(threshold)) & (F.col("estimate") > 0))
+        _misra_gries("key", counters), "key string, count long")
+    merged = partial.groupBy("key").agg(F.sum("count").alias("estimate"))
+    threshold = (share - error) * df.count()
+    return (merged.where((F.col("estimate") >= F.lit(threshold)) & (F.col("estimate") > 0))
             .select(F.col("key").alias(key), F.col("estimate").cast("double").alias("lines_estimate")))
