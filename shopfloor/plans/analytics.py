@@ -1,5 +1,7 @@
 """Sales analytics over the denormalised star lines and the clean dimensions.
 
+Sums of money stay exact decimals; ratios divide those exact sums as doubles,
+so they are not cut to the six decimal places of Spark's decimal division.
 Each function aggregates first and joins afterwards where it can, so joins
 see one row per group rather than one per sale line. Windows only ever run
 over aggregated rows (one per store, month or year), never over sale lines.
@@ -30,8 +32,9 @@ def yearly_revenue_growth(star: DataFrame) -> DataFrame:
     yearly = star.groupBy(F.year("sale_instant").alias("year")).agg(_revenue_sum().alias("revenue"))
     previous = yearly.select((F.col("year") + 1).alias("year"), F.col("revenue").alias("previous_revenue"))
     joined = yearly.join(previous, "year", "left")
+    change = (F.col("revenue") - F.col("previous_revenue")).cast("double")
     growth = F.when(F.col("previous_revenue") != 0,
-                    (F.col("revenue") - F.col("previous_revenue")) * 100 / F.col("previous_revenue"))
+                    change * 100 / F.col("previous_revenue").cast("double"))
     return joined.select("year", F.col("revenue").cast("double").alias("revenue"),
                          F.col("previous_revenue").cast("double").alias("previous_revenue"),
                          growth.cast("double").alias("growth_pct"))
@@ -97,7 +100,8 @@ def web_share_by_year(star: DataFrame) -> DataFrame:
         F.count_if(~web).alias("offline_lines"),
         F.sum(F.when(web, F.col("revenue")).otherwise(F.lit(0))).alias("web_revenue"),
         _revenue_sum().alias("revenue"))
-    pct = F.when(F.col("revenue") != 0, F.col("web_revenue") * 100 / F.col("revenue"))
+    pct = F.when(F.col("revenue") != 0,
+                 F.col("web_revenue").cast("double") * 100 / F.col("revenue").cast("double"))
     return yearly.select("year", "web_lines", "offline_lines", pct.cast("double").alias("web_revenue_pct"))
 
 
@@ -124,7 +128,7 @@ def revenue_by_category(star: DataFrame) -> DataFrame:
     per_category = star.groupBy("category").agg(
         F.sum("product_quantity").cast("long").alias("units"), _revenue_sum().alias("revenue"))
     # One row per category: the grand total fits one partition.
-    share = F.col("revenue") * 100 / F.sum("revenue").over(Window.partitionBy())
+    share = F.col("revenue").cast("double") * 100 / F.sum("revenue").over(Window.partitionBy()).cast("double")
     return per_category.select("category", "units", F.col("revenue").cast("double").alias("revenue"),
                                share.cast("double").alias("share_pct"))
 
@@ -183,7 +187,8 @@ def revenue_per_staff(star: DataFrame, stores: DataFrame) -> DataFrame:
     """Each store's revenue per staff member (null when the staff count is unknown or zero)."""
     per_store = star.groupBy("store_code").agg(_revenue_sum().alias("revenue"))
     staffed = per_store.join(store_dim(stores).select("store_code", "staff_numbers"), "store_code")
-    per_head = F.when(F.col("staff_numbers") != 0, F.col("revenue") / F.col("staff_numbers"))
+    per_head = F.when(F.col("staff_numbers") != 0,
+                      F.col("revenue").cast("double") / F.col("staff_numbers").cast("double"))
     return staffed.select("store_code", "staff_numbers", F.col("revenue").cast("double").alias("revenue"),
                           per_head.cast("double").alias("revenue_per_staff"))
 

@@ -239,3 +239,125 @@ STORE_CHANNELS_SQL = _with(CLEAN_STORES_CTE) + (
 STORE_VERSIONS_SQL = (
     "SELECT store_id, count(DISTINCT body) AS versions, min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch "
     "FROM store_responses WHERE status = 200 GROUP BY store_id HAVING count(DISTINCT body) >= 2")
+
+# --- the sales star and its breakdowns ------------------------------------------------
+
+def _instant(prefix: str = "") -> str:
+    p = prefix
+    return (f"make_timestamp(CAST({p}year AS BIGINT), CAST({p}month AS BIGINT), CAST({p}day AS BIGINT), "
+            f"CAST(substr({p}timestamp, 1, 2) AS BIGINT), CAST(substr({p}timestamp, 4, 2) AS BIGINT), "
+            f"CAST(substr({p}timestamp, 7, 2) AS DOUBLE))")
+
+
+_INSTANT = _instant()
+
+STAR_LINES_CTE = ", ".join([CLEAN_STORES_CTE, CLEAN_PRODUCTS_CTE, CLEAN_DATES_CTE, CLEAN_ORDERS_CTE]) + (
+    ", instant_dim AS (SELECT lower(date_uuid) AS date_key, min(" + _INSTANT + ") AS sale_instant "
+    "FROM clean_dates GROUP BY 1), "
+    "star AS (SELECT o.\"index\", i.sale_instant, lower(o.user_uuid) AS user_uuid, o.store_code, s.store_type, "
+    "s.country_code, o.product_code, p.category, p.weight_class, o.product_quantity, p.product_price, "
+    "CAST(o.product_quantity * p.product_price AS DECIMAL(22,2)) AS revenue, o.card_number "
+    "FROM clean_orders o JOIN instant_dim i ON lower(o.date_uuid) = i.date_key "
+    "JOIN store_dim s USING (store_code) JOIN product_dim p USING (product_code))")
+
+_TOTALS = ("count(*) AS lines, CAST(sum(product_quantity) AS BIGINT) AS units, "
+           "CAST(sum(revenue) AS DOUBLE) AS revenue")
+
+SALES_STAR_LINES_SQL = _with(STAR_LINES_CTE) + (
+    "SELECT \"index\", sale_instant, user_uuid, store_code, store_type, country_code, product_code, category, "
+    "weight_class, product_quantity, product_price, revenue FROM star")
+
+DAILY_SALES_SQL = _with(STAR_LINES_CTE) + (
+    "SELECT CAST(sale_instant AS DATE) AS sale_date, " + _TOTALS + " FROM star GROUP BY 1")
+
+REVENUE_BY_WEIGHT_CLASS_SQL = _with(STAR_LINES_CTE) + (
+    "SELECT weight_class, " + _TOTALS + " FROM star GROUP BY 1")
+
+REVENUE_BY_COUNTRY_MONTH_SQL = _with(STAR_LINES_CTE) + (
+    "SELECT country_code, CAST(year(sale_instant) AS INTEGER) AS year, CAST(month(sale_instant) AS INTEGER) AS month, "
+    + _TOTALS + " FROM star GROUP BY 1, 2, 3")
+
+REVENUE_BY_CATEGORY_SQL = _with(STAR_LINES_CTE) + (
+    "SELECT category, CAST(sum(product_quantity) AS BIGINT) AS units, CAST(sum(revenue) AS DOUBLE) AS revenue, "
+    "CAST(sum(revenue) AS DOUBLE) * 100 / CAST(sum(sum(revenue)) OVER () AS DOUBLE) AS share_pct "
+    "FROM star GROUP BY 1")
+
+TOP_PRODUCTS_BY_REVENUE_SQL = _with(STAR_LINES_CTE) + (
+    "SELECT CAST(row_number() OVER (ORDER BY sum(revenue) DESC, product_code) AS INTEGER) AS rank, product_code, "
+    "CAST(sum(product_quantity) AS BIGINT) AS units, CAST(sum(revenue) AS DOUBLE) AS revenue FROM star "
+    "GROUP BY product_code ORDER BY rank LIMIT 10")
+
+CUSTOMER_REVENUE_SQL = _with(STAR_LINES_CTE) + (
+    "SELECT user_uuid, " + _TOTALS + ", min(sale_instant) AS first_sale, max(sale_instant) AS last_sale "
+    "FROM star WHERE user_uuid IS NOT NULL GROUP BY 1")
+
+STORE_REVENUE_RANK_SQL = _with(STAR_LINES_CTE) + (
+    "SELECT country_code, store_code, CAST(sum(revenue) AS DOUBLE) AS revenue, "
+    "CAST(rank() OVER (PARTITION BY country_code ORDER BY sum(revenue) DESC) AS INTEGER) AS rank_in_country "
+    "FROM star GROUP BY 1, 2")
+
+MONTHLY_REVENUE_RUNNING_TOTAL_SQL = _with(STAR_LINES_CTE) + (
+    "SELECT year, month, CAST(revenue AS DOUBLE) AS revenue, CAST(sum(revenue) OVER (PARTITION BY year "
+    "ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS year_to_date FROM ("
+    "SELECT CAST(year(sale_instant) AS INTEGER) AS year, CAST(month(sale_instant) AS INTEGER) AS month, "
+    "sum(revenue) AS revenue FROM star GROUP BY 1, 2)")
+
+YEARLY_REVENUE_GROWTH_SQL = _with(STAR_LINES_CTE) + (
+    "SELECT y.year, CAST(y.revenue AS DOUBLE) AS revenue, CAST(p.revenue AS DOUBLE) AS previous_revenue, "
+    "CASE WHEN p.revenue <> 0 THEN CAST(y.revenue - p.revenue AS DOUBLE) * 100 / CAST(p.revenue AS DOUBLE) END "
+    "AS growth_pct FROM (SELECT CAST(year(sale_instant) AS INTEGER) AS year, sum(revenue) AS revenue FROM star "
+    "GROUP BY 1) y LEFT JOIN (SELECT CAST(year(sale_instant) AS INTEGER) AS year, sum(revenue) AS revenue "
+    "FROM star GROUP BY 1) p ON p.year = y.year - 1")
+
+WEB_SHARE_BY_YEAR_SQL = _with(STAR_LINES_CTE) + (
+    "SELECT CAST(year(sale_instant) AS INTEGER) AS year, count(*) FILTER (WHERE store_type = 'Web Portal') "
+    "AS web_lines, count(*) FILTER (WHERE store_type IS DISTINCT FROM 'Web Portal') AS offline_lines, "
+    "CASE WHEN sum(revenue) <> 0 THEN CAST(COALESCE(sum(revenue) FILTER (WHERE store_type = 'Web Portal'), 0) "
+    "AS DOUBLE) * 100 / CAST(sum(revenue) AS DOUBLE) END AS web_revenue_pct FROM star GROUP BY 1")
+
+REPEAT_BUYERS_BY_YEAR_SQL = _with(STAR_LINES_CTE) + (
+    "SELECT year, count(*) AS buyers, count(*) FILTER (WHERE instants >= 2) AS repeat_buyers FROM ("
+    "SELECT CAST(year(sale_instant) AS INTEGER) AS year, user_uuid, count(DISTINCT sale_instant) AS instants "
+    "FROM star WHERE user_uuid IS NOT NULL GROUP BY 1, 2) GROUP BY year")
+
+LOCALITY_REVENUE_SQL = _with(STAR_LINES_CTE) + (
+    "SELECT d.locality, count(DISTINCT s.store_code) AS stores, CAST(sum(s.revenue) AS DOUBLE) AS revenue "
+    "FROM star s JOIN store_dim d USING (store_code) GROUP BY d.locality")
+
+REVENUE_PER_STAFF_SQL = _with(STAR_LINES_CTE) + (
+    "SELECT s.store_code, d.staff_numbers, CAST(sum(s.revenue) AS DOUBLE) AS revenue, "
+    "CASE WHEN d.staff_numbers <> 0 THEN CAST(sum(s.revenue) AS DOUBLE) / d.staff_numbers END AS revenue_per_staff "
+    "FROM star s JOIN store_dim d USING (store_code) GROUP BY s.store_code, d.staff_numbers")
+
+STORE_OPENING_DECADE_REVENUE_SQL = _with(STAR_LINES_CTE) + (
+    "SELECT CAST(floor(year(d.opening_date) / 10) * 10 AS INTEGER) AS decade, count(DISTINCT s.store_code) AS stores, "
+    "CAST(sum(s.revenue) AS DOUBLE) AS revenue FROM star s JOIN store_dim d USING (store_code) GROUP BY 1")
+
+REMOVED_PRODUCT_SALES_SQL = _with(STAR_LINES_CTE) + (
+    "SELECT s.product_code, count(*) AS lines, CAST(sum(s.product_quantity) AS BIGINT) AS units, "
+    "CAST(sum(s.revenue) AS DOUBLE) AS revenue, max(s.sale_instant) AS last_sale FROM star s "
+    "JOIN product_dim p USING (product_code) WHERE p.still_available = false GROUP BY s.product_code")
+
+HOURLY_SALES_PROFILE_SQL = _with(CLEAN_DATES_CTE, CLEAN_ORDERS_CTE) + (
+    "SELECT CAST(hour(ts) AS INTEGER) AS hour, count(*) AS lines, CAST(sum(product_quantity) AS BIGINT) AS units, "
+    "count(*) * 100.0 / sum(count(*)) OVER () AS line_share_pct FROM (SELECT o.product_quantity, "
+    + _instant("d.") + " AS ts FROM clean_orders o JOIN clean_dates d "
+    "ON lower(o.date_uuid) = lower(d.date_uuid)) GROUP BY 1")
+
+SALE_INSTANTS_SQL = _with(CLEAN_DATES_CTE) + (
+    "SELECT date_uuid, year, " + _INSTANT + " AS sale_instant FROM clean_dates")
+
+def _uuid_columns(col: str) -> str:
+    hyphenated = "[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
+    bare = "[0-9a-fA-F]{32}"
+    valid = (f"(regexp_full_match({col}, '{hyphenated}') OR regexp_full_match({col}, '{bare}') "
+             f"OR regexp_full_match({col}, '\\{{{hyphenated}\\}}') OR regexp_full_match({col}, '\\{{{bare}\\}}'))")
+    hex32 = f"lower(regexp_replace({col}, '[{{}}-]', '', 'g'))"
+    canonical = (f"substr({hex32}, 1, 8) || '-' || substr({hex32}, 9, 4) || '-' || substr({hex32}, 13, 4) || '-' "
+                 f"|| substr({hex32}, 17, 4) || '-' || substr({hex32}, 21, 12)")
+    return f"CASE WHEN {valid} THEN {canonical} END AS {col}_canonical, {valid} AS {col}_valid"
+
+
+CANONICAL_UUIDS_SQL = (
+    "SELECT \"index\", user_uuid, " + _uuid_columns("user_uuid") + ", " + _uuid_columns("date_uuid")
+    + " FROM orders_table")

@@ -39,6 +39,25 @@ CASES = {
     "enrich_products": (jobs.enrich_products, ref.ENRICHED_PRODUCTS_SQL),
     "sales_channel": (jobs.sales_channel_job, ref.STORE_CHANNELS_SQL),
     "store_versions": (jobs.store_versions, ref.STORE_VERSIONS_SQL),
+    "sales_star_lines": (jobs.sales_star_lines, ref.SALES_STAR_LINES_SQL),
+    "daily_sales": (jobs.daily_sales, ref.DAILY_SALES_SQL),
+    "revenue_by_weight_class": (jobs.revenue_by_weight_class, ref.REVENUE_BY_WEIGHT_CLASS_SQL),
+    "revenue_by_country_month": (jobs.revenue_by_country_month, ref.REVENUE_BY_COUNTRY_MONTH_SQL),
+    "revenue_by_category": (jobs.revenue_by_category, ref.REVENUE_BY_CATEGORY_SQL),
+    "top_products_by_revenue": (jobs.top_products_by_revenue, ref.TOP_PRODUCTS_BY_REVENUE_SQL),
+    "customer_revenue": (jobs.customer_revenue, ref.CUSTOMER_REVENUE_SQL),
+    "store_revenue_rank": (jobs.store_revenue_rank, ref.STORE_REVENUE_RANK_SQL),
+    "monthly_revenue_running_total": (jobs.monthly_revenue_running_total, ref.MONTHLY_REVENUE_RUNNING_TOTAL_SQL),
+    "yearly_revenue_growth": (jobs.yearly_revenue_growth, ref.YEARLY_REVENUE_GROWTH_SQL),
+    "web_share_by_year": (jobs.web_share_by_year, ref.WEB_SHARE_BY_YEAR_SQL),
+    "repeat_buyers_by_year": (jobs.repeat_buyers_by_year, ref.REPEAT_BUYERS_BY_YEAR_SQL),
+    "locality_revenue": (jobs.locality_revenue, ref.LOCALITY_REVENUE_SQL),
+    "revenue_per_staff": (jobs.revenue_per_staff, ref.REVENUE_PER_STAFF_SQL),
+    "store_opening_decade_revenue": (jobs.store_opening_decade_revenue, ref.STORE_OPENING_DECADE_REVENUE_SQL),
+    "removed_product_sales": (jobs.removed_product_sales, ref.REMOVED_PRODUCT_SALES_SQL),
+    "hourly_sales_profile": (jobs.hourly_sales_profile, ref.HOURLY_SALES_PROFILE_SQL),
+    "sale_instants": (jobs.sale_instants, ref.SALE_INSTANTS_SQL),
+    "canonical_uuids": (jobs.canonical_uuids, ref.CANONICAL_UUIDS_SQL),
 }
 
 
