@@ -361,3 +361,39 @@ def _uuid_columns(col: str) -> str:
 CANONICAL_UUIDS_SQL = (
     "SELECT \"index\", user_uuid, " + _uuid_columns("user_uuid") + ", " + _uuid_columns("date_uuid")
     + " FROM orders_table")
+
+# --- customers, weight classes and per-line gaps ---------------------------------------
+
+_USER_TEXT = ("first_name", "last_name", "company", "email_address", "address", "country")
+_SERVED = "replace(country_code, 'GGB', 'GB')"
+
+CLEAN_USERS_CTE = (
+    "served_users AS (SELECT \"index\", first_name, last_name, " + _mixed_date("date_of_birth") + " AS date_of_birth, "
+    "company, email_address, address, country, " + _SERVED + " AS country_code, " + _phone("phone_number", _SERVED)
+    + " AS phone_number, " + _mixed_date("join_date") + " AS join_date, user_uuid FROM legacy_users "
+    "WHERE " + _SERVED + " IN ('DE', 'GB', 'US')), "
+    "clean_users AS (SELECT row_number() OVER (ORDER BY \"index\") - 1 AS \"index\", first_name, last_name, "
+    "date_of_birth, company, email_address, address, country, country_code, phone_number, join_date, user_uuid "
+    "FROM served_users WHERE " + " AND ".join(
+        f"{c} IS NOT NULL" for c in ("\"index\"", *_USER_TEXT, "date_of_birth", "country_code", "phone_number",
+                                     "join_date", "user_uuid")) + ")")
+
+CLEAN_USERS_SQL = _with(CLEAN_USERS_CTE) + "SELECT * FROM clean_users"
+
+USERS_BY_COUNTRY_SQL = _with(CLEAN_USERS_CTE) + (
+    "SELECT country_code, count(*) AS users, min(join_date) AS first_join, max(join_date) AS last_join "
+    "FROM clean_users GROUP BY country_code")
+
+JOIN_YEAR_COHORTS_SQL = _with(STAR_LINES_CTE, CLEAN_USERS_CTE) + (
+    "SELECT CAST(year(u.join_date) AS INTEGER) AS join_year, CAST(year(s.sale_instant) AS INTEGER) AS sale_year, "
+    "count(DISTINCT s.user_uuid) AS customers, CAST(sum(s.revenue) AS DOUBLE) AS revenue FROM star s "
+    "JOIN (SELECT lower(user_uuid) AS user_uuid, min(join_date) AS join_date FROM clean_users GROUP BY 1) u "
+    "USING (user_uuid) GROUP BY 1, 2")
+
+WEIGHT_CLASSES_SQL = _with(CLEAN_PRODUCTS_CTE) + "SELECT \"index\", weight, weight_class FROM enriched_products"
+
+PREVIOUS_SALE_GAP_SQL = _with(CLEAN_DATES_CTE, CLEAN_ORDERS_CTE) + (
+    "SELECT ts AS sale_instant, lag(ts) OVER (ORDER BY ts) AS previous_instant, "
+    "CAST((epoch_us(ts) - epoch_us(lag(ts) OVER (ORDER BY ts))) / 1000000 AS BIGINT) AS gap_seconds "
+    "FROM (SELECT " + _instant("d.") + " AS ts FROM clean_orders o JOIN clean_dates d "
+    "ON lower(o.date_uuid) = lower(d.date_uuid))")

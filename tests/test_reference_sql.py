@@ -58,6 +58,11 @@ CASES = {
     "hourly_sales_profile": (jobs.hourly_sales_profile, ref.HOURLY_SALES_PROFILE_SQL),
     "sale_instants": (jobs.sale_instants, ref.SALE_INSTANTS_SQL),
     "canonical_uuids": (jobs.canonical_uuids, ref.CANONICAL_UUIDS_SQL),
+    "clean_users": (jobs.clean_users, ref.CLEAN_USERS_SQL),
+    "users_by_country": (jobs.users_by_country, ref.USERS_BY_COUNTRY_SQL),
+    "join_year_cohorts": (jobs.join_year_cohorts, ref.JOIN_YEAR_COHORTS_SQL),
+    "weight_class": (jobs.weight_class_job, ref.WEIGHT_CLASSES_SQL),
+    "previous_sale_gap": (jobs.previous_sale_gap, ref.PREVIOUS_SALE_GAP_SQL),
 }
 
 
