@@ -5,7 +5,8 @@ partition, which does not survive a large table. The operators here get the
 same answers from partitioned work plus small, size-bounded side tables:
 
 * ``dense_renumber`` numbers rows 0..n-1 in a global order using quantile
-  buckets, a per-bucket count (one row per bucket) and running offsets.
+  buckets of about a million rows, a per-bucket count (one row per bucket)
+  and running offsets.
 * ``previous_distinct`` gives each distinct timestamp the one before it, by
   lagging within calendar days and carrying each day's last value forward.
 * ``repeat_rows`` turns counted rows back into rows, splitting very large
@@ -14,53 +15,55 @@ same answers from partitioned work plus small, size-bounded side tables:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_BUCKETS = 256
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 100_000
+SAMPLE_PER_BUCKET = 200
 REPEAT_CHUNK = 1 << 16
 
 
-def _bucket_of(value: Column, bounds: list[int], lo: int, hi: int) -> Column:
-    """lo + the number of bounds[lo:hi] that are <= value, as a balanced CASE tree."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(value < F.lit(bounds[mid]), _bucket_of(value, bounds, lo, mid)).otherwise(
-        _bucket_of(value, bounds, mid + 1, hi))
-
-
-def quantile_bucket(df: DataFrame, order_col: str, buckets: int) -> Column:
-    """A bucket number that never decreases with ``order_col`` and splits rows evenly.
+def quantile_bucket(df: DataFrame, order_col: str, buckets: int, rows: int) -> DataFrame:
+    """``df`` with ``_bucket``: a number that never decreases with ``order_col`` and splits rows evenly.
 
-    The bounds come from ``approxQuantile`` (one pass over the column; only
-    ``buckets - 1`` numbers reach the driver).
+    Bounds are quantiles of a sample of about 200 rows per bucket (one pass
+    that keeps only the sample; ``buckets - 1`` numbers reach the driver).
+    Spark ML's Bucketizer assigns buckets by binary search in the JVM.
     """
-    if buckets <= 1:
-        return F.lit(0)
+    if buckets <= 1 or rows <= 1:
+        return df.withColumn("_bucket", F.lit(0.0))
+    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / rows)
+    sample = df.select(order_col).sample(withReplacement=False, fraction=fraction, seed=17)
     probabilities = [i / buckets for i in range(1, buckets)]
-    raw = df.approxQuantile(order_col, probabilities, 1.0 / (4 * buckets))
-    bounds = sorted({int(b) for b in raw})
-    return _bucket_of(F.col(order_col), bounds, 0, len(bounds))
+    raw = sample.approxQuantile(order_col, probabilities, 0.25 / buckets)
+    splits = [-math.inf, *sorted({float(b) for b in raw}), math.inf]
+    keyed = df.withColumn("_order_value", F.col(order_col).cast("double"))
+    bucketizer = Bucketizer(splits=splits, inputCol="_order_value", outputCol="_bucket")
+    return bucketizer.transform(keyed).drop("_order_value")
 
 
 def dense_renumber(df: DataFrame, order_col: str, out_col: str,
                    buckets: int | None = None) -> DataFrame:
     """Add ``out_col`` = 0..n-1 in ascending ``order_col`` order, with no gaps or repeats.
 
-    Rows are cut into quantile buckets of the order column. One small table
-    (one row per bucket) holds each bucket's row count and running offset and
-    is broadcast; within a bucket a partitioned ``row_number`` finishes the
-    numbering. The order column must not be null.
+    Rows are cut into quantile buckets of the order column, about a million
+    rows each. One small table (one row per bucket) holds each bucket's row
+    count and running offset and is broadcast; within a bucket a partitioned
+    ``row_number`` finishes the numbering. The order column must not be null.
+    Building the plan runs a row count and a sampled quantile pass.
     """
-    spark = df.sparkSession
+    rows = df.count()
     if buckets is None:
-        buckets = min(DEFAULT_MAX_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    keyed = df.withColumn("_bucket", quantile_bucket(df, order_col, buckets))
+        buckets = max(1, min(MAX_BUCKETS, math.ceil(rows / ROWS_PER_BUCKET)))
+    keyed = quantile_bucket(df, order_col, buckets, rows)
     counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_bucket", F.coalesce(F.sum("_rows").over(running), F.lit(0)).alias("_offset"))
-    # offsets holds one row per bucket, at most ``buckets`` rows, so broadcasting it is safe.
+    # offsets holds one row per bucket, at most MAX_BUCKETS rows, so broadcasting it is safe.
     within = Window.partitionBy("_bucket").orderBy(F.col(order_col))
     numbered = keyed.join(F.broadcast(offsets), "_bucket").withColumn(
         out_col, (F.col("_offset") + F.row_number().over(within) - 1).cast("long"))
