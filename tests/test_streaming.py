@@ -64,3 +64,28 @@ def test_stream_store_snapshots_equal_latest_wins_merge(spark, scratch, data_dir
     sales.run_store_snapshots(stream, table, checkpoint)
     got = sales.read_store_snapshots(spark, table)
     assert _multiset(got) == _multiset(parse_store_responses(responses))
+
+
+def test_stream_daily_revenue_counts_late_lines(spark, scratch, data_dir):
+    from shopfloor.plans.cleaning import clean_date_times, clean_products, enrich_products
+    from shopfloor.plans.star import instant_dim, keyed_lines, product_dim, revenue, sale_instants
+
+    source = f"{data_dir}/sf0.001"
+    orders = read_table(spark, source, "orders_table")
+    products = enrich_products(clean_products(read_table(spark, source, "product_records")))
+    instants = sale_instants(clean_date_times(read_table(spark, source, "date_details")))
+    landing = os.path.join(scratch, "landing")
+    # Land the newest lines first and the oldest last, so old days receive late lines.
+    _land(orders.where(F.col("index") >= 600), landing, 2, "orders")
+    table, checkpoint = os.path.join(scratch, "table"), os.path.join(scratch, "ck")
+    folder = os.path.join(landing, "orders")
+    sales.run_daily_revenue(file_stream(spark, folder, "*.parquet", 1), products, instants, table, checkpoint)
+    _land(orders.where(F.col("index") < 600), landing, 2, "orders")
+    sales.run_daily_revenue(file_stream(spark, folder, "*.parquet", 1), products, instants, table, checkpoint)
+    got = sales.read_daily_revenue(spark, table)
+    lines = (keyed_lines(clean_orders(orders)).join(instant_dim(instants), "date_key")
+             .join(product_dim(products).select("product_code", "product_price"), "product_code"))
+    want = lines.groupBy(F.to_date("sale_instant").alias("sale_date")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("product_quantity").alias("units"),
+        F.sum(revenue(F.col("product_quantity"), F.col("product_price"))).cast("double").alias("revenue"))
+    assert _multiset(got) == _multiset(want)
