@@ -34,9 +34,7 @@ def quantile_bucket(df: DataFrame, order_col: str, buckets: int, rows: int) -> D
     that keeps only the sample; ``buckets - 1`` numbers reach the driver).
     Spark ML's Bucketizer assigns buckets by binary search in the JVM.
     """
-    if buckets <= 1 or rows <= 1:
-        return df.withColumn("_bucket", F.lit(0.0))
-    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / rows)
+    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / max(rows, 1))
     sample = df.select(order_col).sample(withReplacement=False, fraction=fraction, seed=17)
     probabilities = [i / buckets for i in range(1, buckets)]
     raw = sample.approxQuantile(order_col, probabilities, 0.25 / buckets)
@@ -58,7 +56,10 @@ def dense_renumber(df: DataFrame, order_col: str, out_col: str,
     """
     rows = df.count()
     if buckets is None:
-        buckets = max(1, min(MAX_BUCKETS, math.ceil(rows / ROWS_PER_BUCKET)))
+        buckets = min(MAX_BUCKETS, math.ceil(rows / ROWS_PER_BUCKET))
+    # At least two buckets keep one plan shape at every size: a hash join on the
+    # bucket and a window partitioned by it.
+    buckets = max(2, buckets)
     keyed = quantile_bucket(df, order_col, buckets, rows)
     counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -98,3 +98,10 @@ def test_renumbering_does_not_depend_on_partitioning(spark):
     assert one == many
     window = dense_renumber(df, "k", "n").withColumn("w", F.row_number().over(Window.orderBy("k")) - 1)
     assert window.where(F.col("w") != F.col("n")).count() == 0
+
+
+def test_dense_renumber_empty_and_single_row(spark):
+    empty = spark.createDataFrame([], "k long")
+    assert dense_renumber(empty, "k", "n").count() == 0
+    one = spark.createDataFrame([(42,)], "k long")
+    assert [tuple(r) for r in dense_renumber(one, "k", "n").collect()] == [(42, 0)]
