@@ -38,7 +38,9 @@ def quantile_bucket(df: DataFrame, order_col: str, buckets: int, rows: int) -> D
     sample = df.select(order_col).sample(withReplacement=False, fraction=fraction, seed=17)
     probabilities = [i / buckets for i in range(1, buckets)]
     raw = sample.approxQuantile(order_col, probabilities, 0.25 / buckets)
-    splits = [-math.inf, *sorted({float(b) for b in raw}), math.inf]
+    # Bucketizer needs one inner split at least; any value keeps the buckets in order.
+    inner = sorted({float(b) for b in raw}) or [0.0]
+    splits = [-math.inf, *inner, math.inf]
     keyed = df.withColumn("_order_value", F.col(order_col).cast("double"))
     bucketizer = Bucketizer(splits=splits, inputCol="_order_value", outputCol="_bucket")
     return bucketizer.transform(keyed).drop("_order_value")
