@@ -50,6 +50,10 @@ def _stores(spark, source_dir):
     return cleaning.clean_stores(_raw_stores(spark, source_dir))
 
 
+def _report_stores(spark, source_dir):
+    return cleaning.report_stores(_raw_stores(spark, source_dir))
+
+
 def _products(spark, source_dir):
     return cleaning.clean_products(read_table(spark, source_dir, "product_records"))
 
@@ -67,7 +71,7 @@ def _instants(spark, source_dir):
 
 
 def _star_lines(spark, source_dir):
-    return star.sales_star_lines(_orders(spark, source_dir), _stores(spark, source_dir),
+    return star.sales_star_lines(_orders(spark, source_dir), _report_stores(spark, source_dir),
                                  _enriched(spark, source_dir), _instants(spark, source_dir))
 
 
@@ -204,11 +208,11 @@ def clean_date_times(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- reports -------------------------------------------------------------------
 
 def stores_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.stores_by_country(_stores(spark, source_dir))
+    return reports.stores_by_country(_report_stores(spark, source_dir))
 
 
 def top_localities(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_localities(_stores(spark, source_dir))
+    return reports.top_localities(_report_stores(spark, source_dir))
 
 
 def top_sales_months(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -217,11 +221,11 @@ def top_sales_months(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def web_vs_offline(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.web_vs_offline(_orders(spark, source_dir), _stores(spark, source_dir))
+    return reports.web_vs_offline(_orders(spark, source_dir), _report_stores(spark, source_dir))
 
 
 def store_type_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.store_type_share(_orders(spark, source_dir), _stores(spark, source_dir),
+    return reports.store_type_share(_orders(spark, source_dir), _report_stores(spark, source_dir),
                                     _enriched(spark, source_dir))
 
 
@@ -231,11 +235,11 @@ def best_month_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def staff_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.staff_by_country(_stores(spark, source_dir))
+    return reports.staff_by_country(_report_stores(spark, source_dir))
 
 
 def country_store_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.country_store_sales(_orders(spark, source_dir), _stores(spark, source_dir),
+    return reports.country_store_sales(_orders(spark, source_dir), _report_stores(spark, source_dir),
                                        _enriched(spark, source_dir))
 
 
@@ -307,7 +311,7 @@ def write_table_once(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- analytics -------------------------------------------------------------------
 
 def users_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.users_by_country(cleaning.clean_users(_users(spark, source_dir)))
+    return analytics.users_by_country(cleaning.complete_users(_users(spark, source_dir)))
 
 
 def card_provider_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -320,7 +324,7 @@ def yearly_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def join_year_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.join_year_cohorts(_star_lines(spark, source_dir),
-                                       cleaning.clean_users(_users(spark, source_dir)))
+                                       cleaning.complete_users(_users(spark, source_dir)))
 
 
 def repeat_buyers_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -328,7 +332,7 @@ def repeat_buyers_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def locality_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.locality_revenue(_star_lines(spark, source_dir), _stores(spark, source_dir))
+    return analytics.locality_revenue(_star_lines(spark, source_dir), _report_stores(spark, source_dir))
 
 
 def removed_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -348,7 +352,7 @@ def web_share_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def store_opening_decade_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.store_opening_decade_revenue(_star_lines(spark, source_dir), _stores(spark, source_dir))
+    return analytics.store_opening_decade_revenue(_star_lines(spark, source_dir), _report_stores(spark, source_dir))
 
 
 def revenue_by_country_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -372,7 +376,7 @@ def customer_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def card_provider_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    star_lines = star.sales_star_lines(_orders(spark, source_dir), _stores(spark, source_dir),
+    star_lines = star.sales_star_lines(_orders(spark, source_dir), _report_stores(spark, source_dir),
                                        _enriched(spark, source_dir), _instants(spark, source_dir),
                                        extra=("card_number",))
     return analytics.card_provider_sales(star_lines, cleaning.clean_cards(_cards(spark, source_dir)))
@@ -388,7 +392,7 @@ def store_revenue_rank(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_per_staff(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.revenue_per_staff(_star_lines(spark, source_dir), _stores(spark, source_dir))
+    return analytics.revenue_per_staff(_star_lines(spark, source_dir), _report_stores(spark, source_dir))
 
 
 def monthly_revenue_running_total(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -426,7 +430,7 @@ def _stream_of(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 def stream_store_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the store totals stream over the landed sale lines and return the totals table."""
     run = sess.fresh_dir(spark, "stream_store_sales")
-    sales.run_store_sales(_stream_of(spark, source_dir, "orders_table"), _stores(spark, source_dir),
+    sales.run_store_sales(_stream_of(spark, source_dir, "orders_table"), _report_stores(spark, source_dir),
                           f"{run}/table", f"{run}/checkpoint")
     return sales.read_store_sales(spark, f"{run}/table")
 

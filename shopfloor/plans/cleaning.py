@@ -48,9 +48,14 @@ def served_users(users: DataFrame) -> DataFrame:
     return typed.where(F.col("country_code").isin(*SERVED_COUNTRIES))
 
 
+def complete_users(users: DataFrame) -> DataFrame:
+    """Clean customers before renumbering: the source index is kept."""
+    return served_users(users).dropna(how="any")
+
+
 def clean_users(users: DataFrame) -> DataFrame:
     """Clean customers: served countries, complete rows only, index renumbered in source order."""
-    complete = served_users(users).dropna(how="any")
+    complete = complete_users(users)
     renumbered = dense_renumber(complete, "index", "_new_index")
     return renumbered.select(*[F.col("_new_index").alias("index") if c == "index" else F.col(c)
                                for c in complete.columns])
@@ -125,6 +130,16 @@ def clean_stores(stores: DataFrame) -> DataFrame:
     return type_stores(clean_stores_untyped(stores))
 
 
+def report_stores(stores: DataFrame) -> DataFrame:
+    """Clean, typed stores keyed by store_id instead of a renumbered index.
+
+    Renumbering keeps store_id order, so "the store row with the smallest
+    index" is the row with the smallest store_id; reports that never show
+    the index skip the renumbering jobs.
+    """
+    return type_stores(stores_before_typing(stores))
+
+
 # --- products --------------------------------------------------------------
 
 def product_weights(products: DataFrame) -> DataFrame:

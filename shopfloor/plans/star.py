@@ -28,8 +28,13 @@ def revenue(quantity: F.Column, price: F.Column) -> F.Column:
 
 
 def store_dim(stores: DataFrame) -> DataFrame:
-    """Clean stores, one row per store_code (smallest index wins)."""
-    return first_row_per_key(stores.where(F.col("store_code").isNotNull()), "store_code", "index")
+    """Clean stores, one row per store_code (smallest index wins).
+
+    Stores that still carry store_id (see ``cleaning.report_stores``) are
+    ordered by it, which is the order of the renumbered index.
+    """
+    order = "store_id" if "store_id" in stores.columns else "index"
+    return first_row_per_key(stores.where(F.col("store_code").isNotNull()), "store_code", order)
 
 
 def product_dim(products: DataFrame) -> DataFrame:
