@@ -4,9 +4,9 @@ Spark plans a window with an ORDER BY but no PARTITION BY on a single
 partition, which does not survive a large table. The operators here get the
 same answers from partitioned work plus small, size-bounded side tables:
 
-* ``dense_renumber`` numbers rows 0..n-1 in a global order using quantile
-  buckets of about a million rows, a per-bucket count (one row per bucket)
-  and running offsets.
+* ``dense_renumber`` numbers rows 0..n-1 in a global order using buckets
+  of about a million rows, a per-bucket count (one row per bucket) and
+  running offsets.
 * ``previous_distinct`` gives each distinct timestamp the one before it, by
   lagging within calendar days and carrying each day's last value forward.
 * ``repeat_rows`` turns counted rows back into rows, splitting very large
@@ -27,42 +27,53 @@ SAMPLE_PER_BUCKET = 200
 REPEAT_CHUNK = 1 << 16
 
 
+def _bucketize(df: DataFrame, order_col: str, inner_splits: list[float]) -> DataFrame:
+    """``df`` with ``_bucket`` from Spark ML's Bucketizer (a binary search in the JVM)."""
+    # Bucketizer needs one inner split at least; any value keeps the buckets in order.
+    splits = [-math.inf, *(sorted(set(inner_splits)) or [0.0]), math.inf]
+    keyed = df.withColumn("_order_value", F.col(order_col).cast("double"))
+    bucketizer = Bucketizer(splits=splits, inputCol="_order_value", outputCol="_bucket")
+    return bucketizer.transform(keyed).drop("_order_value")
+
+
 def quantile_bucket(df: DataFrame, order_col: str, buckets: int, rows: int) -> DataFrame:
     """``df`` with ``_bucket``: a number that never decreases with ``order_col`` and splits rows evenly.
 
     Bounds are quantiles of a sample of about 200 rows per bucket (one pass
     that keeps only the sample; ``buckets - 1`` numbers reach the driver).
-    Spark ML's Bucketizer assigns buckets by binary search in the JVM.
     """
     fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / max(rows, 1))
     sample = df.select(order_col).sample(withReplacement=False, fraction=fraction, seed=17)
     probabilities = [i / buckets for i in range(1, buckets)]
-    raw = sample.approxQuantile(order_col, probabilities, 0.25 / buckets)
-    # Bucketizer needs one inner split at least; any value keeps the buckets in order.
-    inner = sorted({float(b) for b in raw}) or [0.0]
-    splits = [-math.inf, *inner, math.inf]
-    keyed = df.withColumn("_order_value", F.col(order_col).cast("double"))
-    bucketizer = Bucketizer(splits=splits, inputCol="_order_value", outputCol="_bucket")
-    return bucketizer.transform(keyed).drop("_order_value")
+    bounds = sample.approxQuantile(order_col, probabilities, 0.25 / buckets)
+    return _bucketize(df, order_col, [float(b) for b in bounds])
 
 
 def dense_renumber(df: DataFrame, order_col: str, out_col: str,
                    buckets: int | None = None) -> DataFrame:
     """Add ``out_col`` = 0..n-1 in ascending ``order_col`` order, with no gaps or repeats.
 
-    Rows are cut into quantile buckets of the order column, about a million
-    rows each. One small table (one row per bucket) holds each bucket's row
-    count and running offset and is broadcast; within a bucket a partitioned
+    Rows are cut into buckets of the order column, about a million rows
+    each. One small table (one row per bucket) holds each bucket's row count
+    and running offset and is broadcast; within a bucket a partitioned
     ``row_number`` finishes the numbering. The order column must not be null.
-    Building the plan runs a row count and a sampled quantile pass.
+
+    Building the plan runs one aggregate (row count, minimum, maximum). Up to
+    two million rows are split in two at the midpoint of the range, so no
+    bucket can exceed two million rows; larger inputs get quantile buckets
+    from a sampled pass. At least two buckets keep one plan shape at every
+    size: a hash join on the bucket and a window partitioned by it.
     """
-    rows = df.count()
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(order_col).alias("lo"),
+                   F.max(order_col).alias("hi")).first()
+    rows = stats["n"]
     if buckets is None:
         buckets = min(MAX_BUCKETS, math.ceil(rows / ROWS_PER_BUCKET))
-    # At least two buckets keep one plan shape at every size: a hash join on the
-    # bucket and a window partitioned by it.
-    buckets = max(2, buckets)
-    keyed = quantile_bucket(df, order_col, buckets, rows)
+    if buckets <= 2 and rows <= 2 * ROWS_PER_BUCKET:
+        middle = [] if rows == 0 else [(float(stats["lo"]) + float(stats["hi"])) / 2]
+        keyed = _bucketize(df, order_col, middle)
+    else:
+        keyed = quantile_bucket(df, order_col, max(2, buckets), rows)
     counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_bucket", F.coalesce(F.sum("_rows").over(running), F.lit(0)).alias("_offset"))
