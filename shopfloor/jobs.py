@@ -267,7 +267,7 @@ def _raw(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def _untyped(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return warehouse.untyped_tables(_raw(spark, source_dir))
+    return warehouse.untyped_tables(_raw(spark, source_dir), renumber=False)
 
 
 def type_violations(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -45,16 +45,25 @@ TEXT_COLUMNS = {
 }
 
 
-def untyped_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def untyped_tables(raw: dict[str, DataFrame], renumber: bool = True) -> dict[str, DataFrame]:
     """The six clean tables before conforming types, keyed by star table name.
 
     ``raw`` maps the landed table names (legacy_users, card_pages,
-    store_responses, product_records, orders_table, date_details) to DataFrames.
+    store_responses, product_records, orders_table, date_details) to
+    DataFrames. With ``renumber=False`` customers and stores keep their
+    source index: no check reads the index, so standalone checks skip the
+    renumbering jobs.
     """
     products = cleaning.clean_products(raw["product_records"])
-    stores = cleaning.clean_stores_untyped(parse_store_responses(raw["store_responses"]))
+    raw_stores = parse_store_responses(raw["store_responses"])
+    if renumber:
+        users = cleaning.clean_users(raw["legacy_users"])
+        stores = cleaning.clean_stores_untyped(raw_stores)
+    else:
+        users = cleaning.complete_users(raw["legacy_users"])
+        stores = cleaning.stores_before_typing(raw_stores).select(*cleaning.STORE_COLUMNS)
     return {
-        "dim_users": cleaning.clean_users(raw["legacy_users"]),
+        "dim_users": users,
         "dim_card_details": cleaning.clean_cards(assemble_card_table(raw["card_pages"])),
         "dim_store_details": stores.drop("lat"),
         "dim_products": cleaning.products_before_typing(products),

@@ -27,3 +27,14 @@ def test_build_warehouse_writes_tables_and_reports(spark, scratch, data_dir):
     assert status["status"] == ("failed" if sum(per_table.values()) else "succeeded")
     users = spark.read.parquet(f"{scratch}/dim_users")
     assert users.where(F.col("user_uuid") != F.lower("user_uuid")).count() == 0
+
+
+def test_checks_do_not_depend_on_renumbering(spark, data_dir):
+    raw = {name: read_table(spark, f"{data_dir}/sf0.01", name) for name in RAW_TABLES}
+    with_index = warehouse.untyped_tables(raw, renumber=True)
+    source_index = warehouse.untyped_tables(raw, renumber=False)
+    for check in (warehouse.type_violations, warehouse.null_violations,
+                  warehouse.primary_key_violations, warehouse.foreign_key_violations):
+        a = sorted(map(tuple, check(with_index).collect()), key=str)
+        b = sorted(map(tuple, check(source_index).collect()), key=str)
+        assert a == b
