@@ -39,6 +39,7 @@ def test_weight_class_bounds(spark):
 
 
 def test_normalize_phone(spark):
+    # Phone numbers made up for the test.
     cases = [("+49(0)30 901820", "DE", "+49 30901820"),
              ("020 7946 0018", "GGB", "+44 2079460018"),
              ("(020) 7946 0018", "GB", "+44 79460018"),
