@@ -55,17 +55,24 @@ def sale_instants(dates: DataFrame) -> DataFrame:
                                      F.col("timestamp")).alias("sale_instant"))
 
 
-def instant_dim(instants: DataFrame) -> DataFrame:
-    """Sale instants keyed by lower-cased date_uuid as ``date_key`` (smallest instant wins)."""
+def instant_dim(instants: DataFrame, keys_lower_case: bool = False) -> DataFrame:
+    """Sale instants keyed by lower-cased date_uuid as ``date_key`` (smallest instant wins).
+
+    With ``keys_lower_case`` (conformed warehouse tables) the key column is
+    used as it is, so a table bucketed on date_uuid is aggregated in place.
+    """
     keyed = instants.where(F.col("date_uuid").isNotNull())
-    reduced = keyed.groupBy(uuid_key(F.col("date_uuid")).alias("date_key")).agg(
+    if keys_lower_case:
+        reduced = keyed.groupBy("date_uuid").agg(F.min("sale_instant").alias("sale_instant"))
+        return reduced.withColumnRenamed("date_uuid", "date_key")
+    return keyed.groupBy(uuid_key(F.col("date_uuid")).alias("date_key")).agg(
         F.min("sale_instant").alias("sale_instant"))
-    return reduced
 
 
-def keyed_lines(orders: DataFrame) -> DataFrame:
+def keyed_lines(orders: DataFrame, keys_lower_case: bool = False) -> DataFrame:
     """Sale lines with the lower-cased date key used by every date join."""
-    return orders.withColumn("date_key", uuid_key(F.col("date_uuid")))
+    key = F.col("date_uuid") if keys_lower_case else uuid_key(F.col("date_uuid"))
+    return orders.withColumn("date_key", key)
 
 
 def lines_with_instants(orders: DataFrame, instants: DataFrame) -> DataFrame:
@@ -75,15 +82,19 @@ def lines_with_instants(orders: DataFrame, instants: DataFrame) -> DataFrame:
 
 
 def sales_star_lines(orders: DataFrame, stores: DataFrame, products: DataFrame,
-                     instants: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+                     instants: DataFrame, extra: tuple[str, ...] = (),
+                     keys_lower_case: bool = False) -> DataFrame:
     """One denormalised row per matched sale line with instant, store, product, price and revenue.
 
-    ``extra`` names further sale-line columns to carry along (such as card_number).
+    ``extra`` names further sale-line columns to carry along (such as
+    card_number). ``keys_lower_case`` says the date keys are already
+    lower-cased (conformed warehouse tables), which keeps a date-key
+    bucketing of both sides usable for the join.
     """
     s = store_dim(stores).select("store_code", "store_type", "country_code")
     p = product_dim(products).select("product_code", "category", "weight_class", "product_price")
-    d = instant_dim(instants)
-    joined = (keyed_lines(orders)
+    d = instant_dim(instants, keys_lower_case)
+    joined = (keyed_lines(orders, keys_lower_case)
               .join(d, "date_key")
               .join(s, "store_code")
               .join(p, "product_code"))

@@ -10,6 +10,7 @@ the tasks of the stage it was running.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,12 @@ from shopfloor.functions.uuids import uuid_key
 from shopfloor.operators import integrity
 from shopfloor.plans import cleaning
 from shopfloor.sources.card_pages import assemble_card_table
-from shopfloor.sources.sinks import write_table_once
+from shopfloor.plans.star import sale_instants, sales_star_lines
+from shopfloor.sources.sinks import write_bucketed_table, write_table_once
 from shopfloor.sources.store_api import parse_store_responses
 
+# Fact-sized tables that are joined on the date key; bucketing both co-locates the join.
+DATE_KEYED_TABLES = ("orders_table", "dim_date_times")
 STAR_TABLES = ("dim_users", "dim_card_details", "dim_store_details", "dim_products",
                "dim_date_times", "orders_table")
 PRIMARY_KEYS = {"dim_users": "user_uuid", "dim_card_details": "card_number",
@@ -141,7 +145,8 @@ def all_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return types.unionByName(nulls).unionByName(keys).unionByName(foreign)
 
 
-def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], target_dir: str) -> DataFrame:
+def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], target_dir: str,
+                    fact_buckets: int | None = None) -> DataFrame:
     """Build the star schema under ``target_dir`` and return its load report.
 
     Writes staging/<table> (clean, untyped), <table> (conformed), violations,
@@ -149,13 +154,22 @@ def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], target_dir:
     (status 'failed' when any violation exists, else 'succeeded'). The six
     conformed tables are registered as temporary views for reports. Tables
     are written even when violations exist, so the failure can be inspected.
+
+    With ``fact_buckets`` the sale lines and the date rows are written as
+    catalog tables bucketed and sorted on their (lower-cased) date_uuid, so
+    ``star_lines`` joins them without shuffling either side.
     """
     target = target_dir.rstrip("/")
     staged = {name: write_table_once(df, f"{target}/staging/{name}")
               for name, df in untyped_tables(raw).items()}
+    suffix = uuid.uuid4().hex[:8]
     conformed = {}
     for name, df in staged.items():
-        conformed[name] = write_table_once(conform(name, df), f"{target}/{name}")
+        if fact_buckets and name in DATE_KEYED_TABLES:
+            conformed[name] = write_bucketed_table(conform(name, df), f"{target}/{name}",
+                                                   f"{name}_{suffix}", "date_uuid", fact_buckets)
+        else:
+            conformed[name] = write_table_once(conform(name, df), f"{target}/{name}")
         conformed[name].createOrReplaceTempView(name)
     violations = write_table_once(all_violations(staged), f"{target}/violations")
     per_table = violations.groupBy("table_name").agg(F.sum("n_rows").alias("violations"))
@@ -173,3 +187,14 @@ def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], target_dir:
     write_table_once(status, f"{target}/load_status")
     report.createOrReplaceTempView("load_report")
     return report
+
+
+def star_lines(spark: SparkSession) -> DataFrame:
+    """Denormalised sale lines from the registered warehouse tables.
+
+    The conformed keys are already lower-cased, so sale lines and date rows
+    bucketed on date_uuid meet without a shuffle.
+    """
+    return sales_star_lines(spark.table("orders_table"), spark.table("dim_store_details"),
+                            spark.table("dim_products"), sale_instants(spark.table("dim_date_times")),
+                            keys_lower_case=True)

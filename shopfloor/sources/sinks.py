@@ -27,6 +27,22 @@ def write_table_once(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_bucketed_table(df: DataFrame, path: str, table: str, key: str, buckets: int) -> DataFrame:
+    """Create a catalog table at ``path`` bucketed and sorted on ``key``; fail if it exists.
+
+    Two tables bucketed the same way on their join key are joined (and
+    aggregated on that key) without a shuffle. Returns the table.
+    """
+    try:
+        (df.write.mode("errorifexists").bucketBy(buckets, key).sortBy(key)
+         .option("path", path).saveAsTable(table))
+    except AnalysisException as exc:
+        if "already exists" in str(exc) or "PATH_ALREADY_EXISTS" in str(exc):
+            raise TableExistsError(path) from exc
+        raise
+    return df.sparkSession.table(table)
+
+
 def write_jdbc_table(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
     """Create a database table through JDBC; Spark's default save mode fails if it exists."""
     df.write.jdbc(url, table, mode="error", properties=properties or {})

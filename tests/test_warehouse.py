@@ -38,3 +38,25 @@ def test_checks_do_not_depend_on_renumbering(spark, data_dir):
         a = sorted(map(tuple, check(with_index).collect()), key=str)
         b = sorted(map(tuple, check(source_index).collect()), key=str)
         assert a == b
+
+
+def test_bucketed_fact_tables_join_without_shuffle(spark, scratch, data_dir, capsys):
+    from shopfloor import jobs
+
+    source = f"{data_dir}/sf0.001"
+    raw = {name: read_table(spark, source, name) for name in RAW_TABLES}
+    warehouse.build_warehouse(spark, raw, scratch, fact_buckets=4)
+    lines = warehouse.star_lines(spark)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        capsys.readouterr()
+        lines.explain()
+        plan = capsys.readouterr().out
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in plan
+    assert "Exchange hashpartitioning(date" not in plan and "Exchange hashpartitioning(lower(date" not in plan
+    want = jobs.star.sales_star_lines(jobs._orders(spark, source), jobs._report_stores(spark, source),
+                                      jobs._enriched(spark, source), jobs._instants(spark, source))
+    assert sorted(map(tuple, lines.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
