@@ -291,9 +291,8 @@ def unmatched_sales_impact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return warehouse.build_warehouse(spark, _raw(spark, source_dir), sess.fresh_dir(spark, "warehouse"),
-                                     fact_buckets=buckets)
+                                     fact_buckets=None)
 
 
 def write_table_once(spark: SparkSession, source_dir: str) -> DataFrame:

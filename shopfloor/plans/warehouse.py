@@ -26,6 +26,7 @@ from shopfloor.sources.store_api import parse_store_responses
 
 # Fact-sized tables that are joined on the date key; bucketing both co-locates the join.
 DATE_KEYED_TABLES = ("orders_table", "dim_date_times")
+ROWS_PER_FACT_BUCKET = 2_000_000
 STAR_TABLES = ("dim_users", "dim_card_details", "dim_store_details", "dim_products",
                "dim_date_times", "orders_table")
 PRIMARY_KEYS = {"dim_users": "user_uuid", "dim_card_details": "card_number",
@@ -145,8 +146,14 @@ def all_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return types.unionByName(nulls).unionByName(keys).unionByName(foreign)
 
 
+def fact_bucket_count(spark: SparkSession, staged_orders: DataFrame) -> int:
+    """Buckets of about two million sale lines, at most the shuffle partition count."""
+    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(limit, -(-staged_orders.count() // ROWS_PER_FACT_BUCKET)))
+
+
 def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], target_dir: str,
-                    fact_buckets: int | None = None) -> DataFrame:
+                    fact_buckets: int | None = 0) -> DataFrame:
     """Build the star schema under ``target_dir`` and return its load report.
 
     Writes staging/<table> (clean, untyped), <table> (conformed), violations,
@@ -157,11 +164,14 @@ def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], target_dir:
 
     With ``fact_buckets`` the sale lines and the date rows are written as
     catalog tables bucketed and sorted on their (lower-cased) date_uuid, so
-    ``star_lines`` joins them without shuffling either side.
+    ``star_lines`` joins them without shuffling either side; None sizes the
+    buckets from the staged sale lines, 0 writes plain tables.
     """
     target = target_dir.rstrip("/")
     staged = {name: write_table_once(df, f"{target}/staging/{name}")
               for name, df in untyped_tables(raw).items()}
+    if fact_buckets is None:
+        fact_buckets = fact_bucket_count(spark, staged["orders_table"])
     suffix = uuid.uuid4().hex[:8]
     conformed = {}
     for name, df in staged.items():

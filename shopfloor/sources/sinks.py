@@ -31,10 +31,12 @@ def write_bucketed_table(df: DataFrame, path: str, table: str, key: str, buckets
     """Create a catalog table at ``path`` bucketed and sorted on ``key``; fail if it exists.
 
     Two tables bucketed the same way on their join key are joined (and
-    aggregated on that key) without a shuffle. Returns the table.
+    aggregated on that key) without a shuffle. Rows are first hash-partitioned
+    on the key into ``buckets`` partitions, the same hash the bucketing uses,
+    so each bucket is written as one file. Returns the table.
     """
     try:
-        (df.write.mode("errorifexists").bucketBy(buckets, key).sortBy(key)
+        (df.repartition(buckets, key).write.mode("errorifexists").bucketBy(buckets, key).sortBy(key)
          .option("path", path).saveAsTable(table))
     except AnalysisException as exc:
         if "already exists" in str(exc) or "PATH_ALREADY_EXISTS" in str(exc):
