@@ -1,16 +1,19 @@
 """Tables maintained by streaming queries, and the file stream sources that feed them.
 
 A ``SnapshotTable`` receives the full result of a stateful streaming
-aggregation after every micro-batch (complete output mode) and writes it as
-a new version folder named after the batch id. A batch that is replayed
-after a stop rewrites the same version, so the table never holds a partial
-or doubled batch; readers take the newest finished version. The running
-state itself lives in the query's checkpoint, so a restart resumes from the
-last committed batch.
+aggregation after every micro-batch (complete output mode) and writes it to
+a new folder named after the batch id and the attempt. A batch replayed
+after a stop is written again to its own folder with the same content, and
+nothing is ever deleted; readers take a finished folder of the newest batch,
+so the table never shows a partial or doubled batch. The running state
+itself lives in the query's checkpoint, so a restart resumes from the last
+committed batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,11 +27,11 @@ class SnapshotTable:
         self.path = path.rstrip("/")
 
     def version_path(self, batch_id: int) -> str:
-        return f"{self.path}/{VERSION_PREFIX}{batch_id:012d}"
+        return f"{self.path}/{VERSION_PREFIX}{batch_id:012d}-{uuid.uuid4().hex[:8]}"
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        """foreachBatch callback: write this batch's snapshot (idempotent on replay)."""
-        df.write.mode("overwrite").parquet(self.version_path(batch_id))
+        """foreachBatch callback: write this batch's snapshot to a folder of its own."""
+        df.write.mode("errorifexists").parquet(self.version_path(batch_id))
 
     def latest_version(self, spark: SparkSession) -> str | None:
         """Path of the newest snapshot whose write finished, or None."""
@@ -43,7 +46,10 @@ class SnapshotTable:
             if name.startswith(VERSION_PREFIX) and fs.exists(
                     jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 finished.append(name)
-        return f"{self.path}/{max(finished)}" if finished else None
+        if not finished:
+            return None
+        newest = max(name.split("-")[0] for name in finished)
+        return f"{self.path}/{min(n for n in finished if n.split('-')[0] == newest)}"
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """The newest snapshot; an empty DataFrame of ``schema`` before the first batch."""
