@@ -47,21 +47,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     temporary directory, which is only acceptable because everything runs in
     one process.
     """
+    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(configured)
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    current = context.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not context.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-    local = tempfile.mkdtemp(prefix="shopfloor-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="shopfloor-checkpoints-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def shared_dir(spark: SparkSession) -> str:
