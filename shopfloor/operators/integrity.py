@@ -63,15 +63,17 @@ def rules_for(df: DataFrame, text_columns: list[str]) -> list[Rule]:
 def type_violations_of(df: DataFrame, table_name: str, rules: list[Rule]) -> DataFrame:
     """One row per broken (column, rule, value) with the number of rows holding it.
 
-    All rules of a table are evaluated in one pass: each row yields the array
-    of its broken rules, which is exploded and counted.
+    All rules of a table are evaluated in one pass: each row yields one entry
+    per rule, null where the rule holds; the entries are exploded, the nulls
+    dropped and the rest counted (no higher-order function, so the whole
+    projection stays in generated code).
     """
     broken = F.array(*[
         F.when(F.col(r.column).isNotNull() & ~r.ok,
                F.struct(F.lit(r.column).alias("column_name"), F.lit(r.rule).alias("rule"),
                         F.col(r.column).cast("string").alias("value")))
         for r in rules])
-    found = df.select(F.explode(F.filter(broken, lambda x: x.isNotNull())).alias("v"))
+    found = df.select(F.explode(broken).alias("v")).where(F.col("v").isNotNull())
     return (found.groupBy("v.column_name", "v.rule", "v.value")
             .agg(F.count(F.lit(1)).alias("n_rows"))
             .select(F.lit(table_name).alias("table_name"), "column_name", "rule", "value", "n_rows"))

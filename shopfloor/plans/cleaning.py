@@ -34,6 +34,18 @@ def with_columns_in_place(df: DataFrame, replacements: dict) -> DataFrame:
                        for c in df.columns])
 
 
+def drop_incomplete(df: DataFrame) -> DataFrame:
+    """Drop rows with a null in any column, checking the values already computed.
+
+    Spark pushes a filter below the projection that computes its columns and
+    re-evaluates every parser inside the filter (the card table's CSV parser
+    once per field). Passing the rows through a one-element ``inline`` (a
+    generator) keeps the check above the parsed values, so each is computed once.
+    """
+    packed = df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    return packed.dropna(how="any")
+
+
 # --- customers -------------------------------------------------------------
 
 def served_users(users: DataFrame) -> DataFrame:
@@ -50,7 +62,7 @@ def served_users(users: DataFrame) -> DataFrame:
 
 def complete_users(users: DataFrame) -> DataFrame:
     """Clean customers before renumbering: the source index is kept."""
-    return served_users(users).dropna(how="any")
+    return drop_incomplete(served_users(users))
 
 
 def clean_users(users: DataFrame) -> DataFrame:
@@ -71,7 +83,7 @@ def clean_cards(cards: DataFrame) -> DataFrame:
         F.col("card_provider"),
         parse_mixed_date(F.col("date_payment_confirmed")).alias("date_payment_confirmed"),
     )
-    return typed.dropna(how="any")
+    return drop_incomplete(typed)
 
 
 # --- stores ----------------------------------------------------------------
@@ -151,7 +163,7 @@ def clean_products(products: DataFrame) -> DataFrame:
     """Clean products: readable weights converted to kg, complete rows only, source index kept."""
     readable = products.where(readable_weight(F.col("weight")))
     converted = with_columns_in_place(readable, {"weight": weight_to_kg(F.col("weight"))})
-    return converted.dropna(how="any")
+    return drop_incomplete(converted)
 
 
 def product_price(raw_price: F.Column) -> F.Column:
@@ -211,7 +223,7 @@ def duplicate_rows(df: DataFrame, label: str) -> DataFrame:
 def clean_date_times(dates: DataFrame) -> DataFrame:
     """Sale instants with a valid time of day, padded to HH:mm:ss; incomplete rows dropped."""
     typed = with_columns_in_place(dates, {"timestamp": parse_time(F.col("timestamp"))})
-    return typed.dropna(how="any")
+    return drop_incomplete(typed)
 
 
 def card_first_digits(cards: DataFrame) -> DataFrame:
