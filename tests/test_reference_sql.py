@@ -1,4 +1,7 @@
-"""Each query with reference SQL against DuckDB running that SQL over the same tables."""
+"""Each query with reference SQL against DuckDB running that SQL over the same tables.
+
+Both the sf0.01 tables and the small odd tables (nulls, repeated rows, repeated keys) are used.
+"""
 
 import datetime as dt
 import decimal
@@ -89,10 +92,11 @@ def duck_rows(source_dir, sql):
     return con.execute(sql).fetchall(), [d[0] for d in con.description]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, data_dir, name):
+def test_query_matches_reference_sql(spark, data_dir, name, folder):
     job, sql = CASES[name]
-    source = f"{data_dir}/sf0.01"
+    source = f"{data_dir}/{folder}"
     df = job(spark, source)
     expected, columns = duck_rows(source, sql)
     assert df.columns == columns
