@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import line_rules, packing, quality, simhash, warc
+from shopfloor.llm import licenses, line_rules, packing, quality, simhash, warc
+from shopfloor.llm import token_counts as token_counter
+from shopfloor.llm.license_notices import NOTICES
 from shopfloor.session import ensure_checkpoint_dir, fresh_dir
 from shopfloor.sources.tables import read_table
 
@@ -54,3 +56,13 @@ def simhash_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's SimHash in hexadecimal digits and the smallest doc_id among its near-duplicates."""
     groups = simhash.near_duplicates(_table(spark, source_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's number of tokens under a vocabulary of 32,000 scored pieces."""
+    return token_counter.count_tokens(_table(spark, source_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def license_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where documents hold notices of public licenses."""
+    return licenses.scan_licenses(_table(spark, source_dir, "documents"), NOTICES)

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.llm.text_arrays import owners, text_slices, word_spans
+from shopfloor.llm.text_arrays import owners, text_slices, unique_units, word_spans
 
 # How a text is split before byte-pair encoding.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -53,13 +53,11 @@ class Encoder:
         inner[(word_offsets[1:] - 1)[np.diff(word_offsets) > 0]] = False  # the last word takes what follows it
         inner &= ~whole[owners(word_offsets)]
         cuts = np.union1d(offsets, ends[inner])
-        units = pa.Array.from_buffers(pa.large_string(), cuts.size - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)])
-        units = units.dictionary_encode()
-        ids = [self.encode(x) for x in units.dictionary.to_pylist()]
+        units, which = unique_units(data, cuts)
+        ids = [self.encode(x) for x in units]
         if not ids:
             return np.zeros(0, np.uint32), np.zeros(offsets.size, np.int64)
         sizes, flat = np.array([x.size for x in ids]), np.concatenate(ids)
-        which = units.indices.to_numpy()
         lengths = sizes[which]
         places = np.concatenate([[0], np.cumsum(lengths)])
         shift = (np.cumsum(sizes) - sizes)[which] - places[:-1]

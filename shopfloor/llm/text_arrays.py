@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 21
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+WORD_BYTES = np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
+HASH_INVERSE = np.uint64(pow(int(HASH_BASE), -1, 1 << 64))
 
 
 def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -43,7 +45,23 @@ def map_texts(documents: DataFrame, columns: str, function: Callable[[np.ndarray
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), *found], names=names)
 
     schema = f"doc_id {dict(narrow.dtypes)['doc_id']}, {columns}"
-    names = ["doc_id", *(x.split()[0] for x in columns.split(","))]
+    names = ["doc_id", *(x.split()[0] for x in columns.split(", "))]
+    return narrow.mapInArrow(run, schema)
+
+
+def flat_map_texts(documents: DataFrame, columns: str, function: Callable[[np.ndarray, np.ndarray], list]) -> DataFrame:
+    """Like ``map_texts``, for any number of rows from each text; ``function`` first returns each row's text."""
+    narrow = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, _, data, offsets in text_slices(batch.column(1)):
+                text, *found = function(data, offsets)
+                found = [x if isinstance(x, pa.Array) else pa.array(x) for x in found]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text + first)), *found], names=names)
+
+    schema = f"doc_id {dict(narrow.dtypes)['doc_id']}, {columns}"
+    names = ["doc_id", *(x.split()[0] for x in columns.split(", "))]
     return narrow.mapInArrow(run, schema)
 
 
@@ -68,6 +86,23 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return _spans(~SPACES[data], offsets)
 
 
+def plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words without case and punctuation: their hashes, starts, ends, and the offsets of each text's words.
+
+    A word is a run of ASCII letters and digits and of characters outside ASCII.
+    """
+    data = data + np.uint8(32) * ((data >= 65) & (data <= 90))
+    starts, ends, word_offsets = _spans(WORD_BYTES[data], offsets)
+    return span_hashes(data, starts, ends), starts, ends, word_offsets
+
+
+def unique_units(data: np.ndarray, cuts: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """The distinct strings between neighbouring cuts, and for each place which of them stands there."""
+    buffers = [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)]
+    units = pa.Array.from_buffers(pa.large_string(), cuts.size - 1, buffers).dictionary_encode()
+    return units.dictionary.to_pylist(), units.indices.to_numpy()
+
+
 def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the non-empty lines between line feeds, and the offsets of each text's lines."""
     return _spans(data != 0x0A, offsets)
@@ -81,10 +116,11 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of byte spans; equal bytes give equal hashes wherever they stand."""
-    powers = np.multiply.accumulate(np.full(data.size + 1, HASH_BASE))
+    powers = np.multiply.accumulate(np.full(data.size, HASH_BASE))
     sums = np.zeros(data.size + 1, np.uint64)
-    np.cumsum((data + np.uint64(1)) * powers[:-1], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * powers[data.size - starts])
+    np.cumsum((data + np.uint64(1)) * powers, out=sums[1:])
+    back = np.multiply.accumulate(np.full(data.size, HASH_INVERSE))
+    return mixed((sums[ends] - sums[starts]) * back[starts])
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
