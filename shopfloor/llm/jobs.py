@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.llm import licenses, line_rules, packing, quality, simhash, warc
+from shopfloor.llm import benchmark_leaks as leaks
 from shopfloor.llm import token_counts as token_counter
 from shopfloor.llm.license_notices import NOTICES
 from shopfloor.session import ensure_checkpoint_dir, fresh_dir
@@ -66,3 +67,8 @@ def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def license_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where documents hold notices of public licenses."""
     return licenses.scan_licenses(_table(spark, source_dir, "documents"), NOTICES)
+
+
+def leaked_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which benchmark items stand in which documents, word for word or paraphrased."""
+    return leaks.benchmark_leaks(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))

@@ -34,7 +34,7 @@ def winnowed(hashes: np.ndarray, window: int = WINNOW) -> list[int]:
     return np.unique(np.arange(len(views)) + width - 1 - views.argmin(axis=1)).tolist()
 
 
-def align(notice: np.ndarray, words: np.ndarray, shift: int, band: int = BAND) -> tuple[int, int, int]:
+def align(notice: np.ndarray, words: np.ndarray, shift: int, band: int) -> tuple[int, int, int]:
     """(matching words, first, last word) of the best local alignment within ``band`` of the diagonal ``shift``.
 
     A match adds two, a replaced, missing or added word takes one. The diagonal puts word i of the notice at word
@@ -79,10 +79,11 @@ def scan_licenses(documents: DataFrame, notices: list[tuple[str, str]], least_co
         diagonals = sorted({(number, word - place) for word, run in hits for number, place in index[run]})
         found, last = [], (-1, 0)
         for number, shift in diagonals:
-            if number == last[0] and shift - last[1] <= BAND // 2:
+            band = min(BAND, texts[number].size // 4)
+            if number == last[0] and shift - last[1] <= band // 2:
                 continue
             last = (number, shift)
-            matches, first, end = align(texts[number], words, shift)
+            matches, first, end = align(texts[number], words, shift, band)
             if matches >= (least_coverage if texts[number].size >= SHORT else 1) * texts[number].size:
                 found.append((matches, -number, first, end))
         kept = []

@@ -114,12 +114,19 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
+def _powers(base: np.uint64, count: int) -> np.ndarray:
+    """The first ``count`` powers of ``base`` from the first on, modulo 2**64."""
+    near = np.multiply.accumulate(np.full(1024, base))
+    far = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(count // 1024, near[-1])]))
+    return np.multiply.outer(far, near).ravel()[:count]
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of byte spans; equal bytes give equal hashes wherever they stand."""
-    powers = np.multiply.accumulate(np.full(data.size, HASH_BASE))
+    powers = _powers(HASH_BASE, data.size)
     sums = np.zeros(data.size + 1, np.uint64)
     np.cumsum((data + np.uint64(1)) * powers, out=sums[1:])
-    back = np.multiply.accumulate(np.full(data.size, HASH_INVERSE))
+    back = _powers(HASH_INVERSE, data.size)
     return mixed((sums[ends] - sums[starts]) * back[starts])
 
 

@@ -13,7 +13,7 @@ def test_notices_are_found_where_they_stand(spark):
     texts = dict(rows)
     spans = {(r.doc_id, r.license, texts[r.doc_id].encode()[r.start_byte:r.end_byte].decode()) for r in found}
     assert spans == {(1, "MIT", "Released under the MIT License"), (2, "MIT", altered[:-1]), (6, "CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0")}
-    assert sum(r.doc_id == 6 for r in found) == 2
+    assert sum(r.doc_id == 6 for r in found) == 2, found
     assert all(r.coverage == 1 for r in found if r.doc_id != 2) and all(0.9 < r.coverage < 1 for r in found if r.doc_id == 2)
 
 
