@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import licenses, line_rules, packing, quality, simhash, warc
+from shopfloor.llm import licenses, line_rules, line_templates, packing, quality, simhash, warc
 from shopfloor.llm import benchmark_leaks as leaks
 from shopfloor.llm import token_counts as token_counter
 from shopfloor.llm.license_notices import NOTICES
@@ -72,3 +72,9 @@ def license_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 def leaked_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which benchmark items stand in which documents, word for word or paraphrased."""
     return leaks.benchmark_leaks(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def boilerplate_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's text without the lines that recur across documents."""
+    documents = _table(spark, source_dir, "documents").select("doc_id", "text")
+    return line_templates.drop_recurring_lines(documents).select("doc_id", "dropped_lines", "text")
