@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import licenses, line_rules, line_templates, packing, quality, simhash, warc
+from shopfloor.llm import licenses, line_rules, line_templates, packing, quality, repeats, simhash, warc
 from shopfloor.llm import benchmark_leaks as leaks
 from shopfloor.llm import token_counts as token_counter
 from shopfloor.llm.license_notices import NOTICES
@@ -78,3 +78,9 @@ def boilerplate_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's text without the lines that recur across documents."""
     documents = _table(spark, source_dir, "documents").select("doc_id", "text")
     return line_templates.drop_recurring_lines(documents).select("doc_id", "dropped_lines", "text")
+
+
+def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What every document keeps without strings of 50 bytes that an earlier document holds."""
+    kept = repeats.remove_repeats(_table(spark, source_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
