@@ -29,6 +29,7 @@ from shopfloor.llm.text_arrays import mixed, span_hashes, text_slices
 
 ANCHOR = 8
 BUCKET_BYTES = 4 << 20
+PART_BYTES = 1 << 20
 SPANS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 
 
@@ -60,6 +61,22 @@ def _gathered(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nda
     return data[shift + np.arange(shift.size)]
 
 
+def _hashes_by_part(data: np.ndarray, places: np.ndarray, sizes: np.ndarray, least: int | None = None) -> np.ndarray:
+    """Hashes of all pieces, or of all their strings of ``least`` bytes, with little held at once."""
+    found = [np.zeros(0, np.uint64)]
+    cuts = np.unique(np.searchsorted(places, np.arange(0, data.size + PART_BYTES, PART_BYTES)))
+    for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+        first, end = places[low], places[high - 1] + sizes[high - 1]
+        starts = places[low:high] - first
+        if least is None:
+            found.append(span_hashes(data[first:end], starts, starts + sizes[low:high]))
+        else:
+            strings = sizes[low:high] - least + 1
+            at = np.repeat(starts - np.cumsum(strings) + strings, strings) + np.arange(strings.sum())
+            found.append(span_hashes(data[first:end], at, at + least))
+    return np.concatenate(found)
+
+
 def _first_of_equals(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """For each piece, the smallest document with an equal piece."""
     return pd.Series(docs).groupby(hashes).transform("min").to_numpy()
@@ -105,16 +122,15 @@ def _bucket_spans(pieces: list[tuple], least: int) -> pa.RecordBatch:
     docs, starts, sizes = (np.concatenate(x) for x in list(zip(*pieces, strict=True))[:3])
     data, sizes = np.concatenate([p[3] for p in pieces]), sizes.astype(np.int64)
     places = np.cumsum(sizes) - sizes
-    first = _first_of_equals(span_hashes(data, places, places + sizes), docs)
+    first = _first_of_equals(_hashes_by_part(data, places, sizes), docs)
     later = docs > first
     found = [(docs[later], starts[later], starts[later] + sizes[later])]
     docs, starts, sizes, places = (x[~later] for x in (docs, starts, sizes, places))
-    strings = sizes - least + 1
-    owner = np.repeat(np.arange(docs.size), strings)
-    shift = np.arange(owner.size) - np.repeat(np.cumsum(strings) - strings, strings)
+    repeated = np.flatnonzero(pd.Series(_hashes_by_part(data, places, sizes, least)).duplicated(keep=False).to_numpy())
+    strings = np.cumsum(sizes - least + 1)
+    owner = np.searchsorted(strings, repeated, "right")
+    shift = repeated - (strings - sizes + least - 1)[owner]
     at = places[owner] + shift
-    repeated = pd.Series(span_hashes(data, at, at + least)).duplicated(keep=False).to_numpy()
-    owner, shift, at = owner[repeated], shift[repeated], at[repeated]
     if at.size:
         widest = 2 * least
         padded = np.concatenate([data, np.zeros(widest, np.uint8)])
@@ -156,7 +172,7 @@ def repeated_spans(documents: DataFrame, least: int = 50) -> DataFrame:
                 heads = np.flatnonzero(np.diff(where[order], prepend=-1))
                 for low, high in zip(heads.tolist(), np.append(heads[1:], order.size).tolist(), strict=True):
                     own = order[low:high]
-                    parts = (np.array([own.size]), docs[own], inner[own], sizes[own].astype(np.uint8), _gathered(data, starts[own], sizes[own]))
+                    parts = (np.array([own.size]), np.diff(docs[own], prepend=0), np.diff(inner[own], prepend=0), sizes[own].astype(np.uint8), _gathered(data, starts[own], sizes[own]))
                     blobs.append(squeeze.compress(b"".join(p.tobytes() for p in parts)))
                     numbers.append(int(where[own[0]]))
                 if spans.num_rows:
@@ -173,7 +189,7 @@ def repeated_spans(documents: DataFrame, least: int = 50) -> DataFrame:
         pieces = []
         for blob in blobs:
             count = int(np.frombuffer(blob, np.int64, 1)[0])
-            pieces.append((np.frombuffer(blob, np.int64, count, 8), np.frombuffer(blob, np.int64, count, 8 + 8 * count),
+            pieces.append((np.cumsum(np.frombuffer(blob, np.int64, count, 8)), np.cumsum(np.frombuffer(blob, np.int64, count, 8 + 8 * count)),
                            np.frombuffer(blob, np.uint8, count, 8 + 16 * count), np.frombuffer(blob, np.uint8, -1, 8 + 17 * count)))
         return pa.Table.from_batches([_bucket_spans(pieces, least)])
 
@@ -194,13 +210,22 @@ def remove_repeats(documents: DataFrame, least: int = 50) -> DataFrame:
     spans = (repeated_spans(documents, least).groupBy("doc_id")
              .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
     narrow = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    joined = narrow.join(spans, "doc_id", "left")
+    kind = dict(narrow.dtypes)["doc_id"]
+
+    def squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        squeezer = zstandard.ZstdCompressor(level=3)
+        for batch in batches:
+            texts = pa.array([squeezer.compress(x.encode()) for x in batch.column(1).to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), texts], names=["doc_id", "text"])
+
+    joined = narrow.mapInArrow(squeeze, f"doc_id {kind}, text binary").join(spans, "doc_id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expand = zstandard.ZstdDecompressor()
         for batch in batches:
             rows = []
             for text, starts, ends in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
-                text = text.encode()
+                text = expand.decompress(text)
                 kept, at, runs = [], 0, 0
                 for start, end in sorted(zip(starts or (), ends or (), strict=True)):
                     end = min(end, len(text))
@@ -214,5 +239,4 @@ def remove_repeats(documents: DataFrame, least: int = 50) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-    kind = dict(narrow.dtypes)["doc_id"]
     return joined.mapInArrow(cut, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
