@@ -27,10 +27,10 @@ MIXED_DATE_FORMATS = (
 # The product export writes dates year-month-day, and a few slashed dates month first.
 PRODUCT_DATE_FORMATS = ("yyyy-MM-dd", "M/d/yyyy")
 
-EXPIRY_PATTERN = r"^([0-9]{1,2})/([0-9]{2})$"
+EXPIRY_PATTERN = r"^([0-9]{1,2})/([0-9]{2})\z"
 # Two-digit expiry years from 69 on belong to the 1900s, as in POSIX strptime.
 EXPIRY_CENTURY_PIVOT = 69
-TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def parse_dates(col: Column, formats: tuple[str, ...]) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A plain decimal number: optional sign, digits with an optional fraction (or a
 # fraction alone), optional exponent. Spark's own cast would also accept texts
 # such as 12d or 7F, which the store API uses for unreadable values.
-PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 SMALLINT_RANGE = (-32768, 32767)
 
 

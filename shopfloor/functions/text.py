@@ -27,8 +27,3 @@ def strip_char(col: Column, char: str) -> Column:
 def null_if_missing(col: Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
     """Null for an empty text or one of the missing-value tokens; other text unchanged."""
     return F.when((col == "") | col.isin(*tokens), F.lit(None).cast("string")).otherwise(col)
-
-
-def concat_skip_nulls(*cols: Column) -> Column:
-    """Concatenate, treating null parts as empty text."""
-    return F.concat_ws("", *cols)

@@ -9,7 +9,7 @@ _HEX = "[0-9a-fA-F]"
 _HYPHENATED = f"{_HEX}{{8}}-{_HEX}{{4}}-{_HEX}{{4}}-{_HEX}{{4}}-{_HEX}{{12}}"
 _BARE = f"{_HEX}{{32}}"
 # Accepted spellings: bare 32 hex digits, hyphenated 8-4-4-4-12, or either in braces.
-UUID_PATTERN = f"^({_HYPHENATED}|{_BARE}|\\{{{_HYPHENATED}\\}}|\\{{{_BARE}\\}})$"
+UUID_PATTERN = f"^({_HYPHENATED}|{_BARE}|\\{{{_HYPHENATED}\\}}|\\{{{_BARE}\\}})\\z"
 
 
 def is_uuid(col: Column) -> Column:

@@ -24,7 +24,7 @@ from shopfloor.streaming import tables as stream_tables
 from shopfloor.sources.card_pages import assemble_card_table as assemble_cards
 from shopfloor.sources.store_api import parse_store_responses as parse_responses
 from shopfloor.sources.store_api import store_versions as versions_of_stores
-from shopfloor.sources.tables import read_table
+from shopfloor.sources.tables import read_table, table_path
 from shopfloor.sources import sinks
 
 
@@ -425,7 +425,7 @@ def linked_customers_by_card(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- streaming -------------------------------------------------------------------
 
 def _stream_of(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    return stream_tables.file_stream(spark, source_dir, f"{table}.parquet")
+    return stream_tables.file_stream(spark, table_path(source_dir, table))
 
 
 def stream_store_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -455,5 +455,5 @@ def stream_store_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
 def incremental_orders_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the landed sale-line files into a fact table, restartably, and return the fact table."""
     run = sess.fresh_dir(spark, "orders_load")
-    return orders_load.load_orders(spark, source_dir, "orders_table.parquet",
+    return orders_load.load_orders(spark, table_path(source_dir, "orders_table"), "*.parquet",
                                    f"{run}/fact", f"{run}/checkpoint")

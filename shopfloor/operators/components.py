@@ -18,8 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
-
 
 def canonical_edges(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Undirected edges as distinct (hi, lo), hi > lo, self loops removed."""
@@ -54,19 +52,16 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return row["n"], row["h"]
 
 
-def connected_components(nodes: DataFrame, node_col: str, edges: DataFrame, a: str, b: str,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, node_col: str, edges: DataFrame, a: str, b: str) -> DataFrame:
     """(node, component) for every distinct node; component is the smallest node in its component."""
     current = canonical_edges(edges, a, b).checkpoint()
     before = _fingerprint(current)
-    for _ in range(max_rounds):
+    while True:
         current = small_star(large_star(current)).checkpoint()
         after = _fingerprint(current)
         if after == before:
             break
         before = after
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     centre = current.groupBy(F.col("hi").alias(node_col)).agg(F.min("lo").alias("component"))
     all_nodes = nodes.select(node_col).where(F.col(node_col).isNotNull()).distinct()
     return all_nodes.join(centre, node_col, "left").select(

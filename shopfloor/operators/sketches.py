@@ -3,31 +3,24 @@
 * Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``),
   whose per-group state is a fixed few kilobytes however many rows a group has.
 * Percentiles use Spark's Greenwald-Khanna sketch (``percentile_approx``).
-* Heavy hitters use Misra-Gries summaries: each task counts its own rows
-  and keeps only its ``k`` largest counters, reduced by the (k+1)-th count;
-  the summaries are then added up by key. Every estimate is an
-  underestimate by at most N / (k + 1), so no full count per key is ever
-  shuffled.
+* Heavy hitters use Spark's frequent-items sketch (``approx_top_k``), which
+  tracks a fixed number of keys in each task, so no full count per key is
+  ever shuffled.
 """
 
 from __future__ import annotations
 
 import math
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The per-task summary function runs in Python workers; shipping this module's
-# functions by value means workers need pandas but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Relative standard deviation of the distinct-count sketch (about 16,000 registers).
 DISTINCT_RSD = 0.01
 # Rank accuracy of the percentile sketch: rank error at most n / accuracy.
 PERCENTILE_ACCURACY = 10_000
+# The most keys that Spark's frequent-items sketch can track.
+MOST_TRACKED = 1_000_000
 
 
 def approx_distinct(df: DataFrame, group_cols: list, value: F.Column, name: str,
@@ -42,44 +35,19 @@ def approx_percentiles(df: DataFrame, group_cols: list, value: str, percentages:
     return agg.select(*group_cols, "n", *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
 
 
-def _misra_gries(key: str, counters: int):
-    """A mapInPandas function: one Misra-Gries summary per task."""
-    def summarize(batches):
-        counts: dict = {}
-        for pdf in batches:
-            keys = pdf[key].dropna()
-            for k, c in keys.value_counts().items():
-                counts[k] = counts.get(k, 0) + int(c)
-            if len(counts) > 4 * counters:
-                counts = _reduce(counts, counters)
-        summary = _reduce(counts, counters)
-        yield pd.DataFrame({"key": pd.Series(list(summary.keys()), dtype="object"),
-                            "count": pd.Series(list(summary.values()), dtype="int64")})
-    return summarize
-
-
-def _reduce(counts: dict, counters: int) -> dict:
-    """Keep the ``counters`` largest, each lowered by the next largest count."""
-    if len(counts) <= counters:
-        return counts
-    ordered = sorted(counts.items(), key=lambda kv: kv[1], reverse=True)
-    cut = ordered[counters][1]
-    return {k: c - cut for k, c in ordered[:counters] if c - cut > 0}
-
-
 def heavy_hitters(df: DataFrame, key: str, share: float, error: float | None = None) -> DataFrame:
     """Keys holding at least ``share`` of all rows (null keys count, are never reported).
 
     Every key with at least share x N rows is returned and none with fewer
-    than (share - error) x N; each estimate is at most error x N below the
-    true count. ``error`` defaults to a tenth of ``share`` (at most 0.001).
+    than (share - error) x N; each estimate is at most error x N off the true
+    count. ``error`` defaults to a tenth of ``share`` (at most 0.001).
     """
     if error is None:
         error = min(0.001, share / 10)
-    counters = math.ceil(1 / error)
-    partial = df.select(F.col(key).cast("string").alias("key")).mapInPandas(
-        _misra_gries("key", counters), "key string, count long")
-    merged = partial.groupBy("key").agg(F.sum("count").alias("estimate"))
-    threshold = (share - error) * df.count()
-    return (merged.where((F.col("estimate") >= F.lit(threshold)) & (F.col("estimate") > 0))
-            .select(F.col("key").alias(key), F.col("estimate").cast("double").alias("lines_estimate")))
+    tracked = min(MOST_TRACKED, max(10_000, math.ceil(8 / error)))
+    most = math.ceil(1 / (share - error))
+    top = df.select(F.col(key).cast("string").alias("k")).agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(k, {most + 1}, {tracked})").alias("top"))
+    return (top.select("n", F.explode("top").alias("t"))
+            .where(F.col("t.item").isNotNull() & (F.col("t.count") >= F.lit(share - error / 2) * F.col("n")))
+            .select(F.col("t.item").alias(key), F.col("t.count").cast("double").alias("lines_estimate")))

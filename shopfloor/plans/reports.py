@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.labels import sales_channel
+from shopfloor.functions.numbers import lenient_number
 from shopfloor.plans.star import lines_with_dates, revenue_by, store_dim, units_by_keys
 
 
@@ -30,7 +31,7 @@ def top_localities(stores: DataFrame, min_stores: int = 10) -> DataFrame:
 
 def month_number(month: F.Column) -> F.Column:
     """The month text read as a number, so 7 and 07 agree."""
-    return month.try_cast("double")
+    return lenient_number(month)
 
 
 def top_sales_months(orders: DataFrame, products: DataFrame, dates: DataFrame, k: int = 6) -> DataFrame:
@@ -71,7 +72,8 @@ def store_type_share(orders: DataFrame, stores: DataFrame, products: DataFrame)
     """Revenue and percentage of all revenue per store type, both rounded to 2 places."""
     by_type = _store_revenue(orders, stores, products, ["store_type"])
     everything = Window.partitionBy()  # one row per store type, so a single partition is fine
-    share = F.col("revenue") * 100 / F.sum("revenue").over(everything)
+    # Sums are exact decimals; a decimal quotient would be rounded to six places before the final rounding.
+    share = F.col("revenue").cast("double") * 100 / F.sum("revenue").over(everything).cast("double")
     return (by_type
             .select("store_type", "revenue", share.alias("share"))
             .orderBy(F.col("revenue").desc(), F.col("store_type").asc_nulls_last())

@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopfloor.functions.numbers import lenient_number
 from shopfloor.functions.uuids import uuid_key
 from shopfloor.operators import integrity
 from shopfloor.plans import cleaning
@@ -88,7 +89,7 @@ def conform(name: str, df: DataFrame) -> DataFrame:
     if name == "dim_date_times":
         return cleaning.with_columns_in_place(df, {
             "date_uuid": uuid_key(F.col("date_uuid")),
-            "month": F.col("month").try_cast("double"),
+            "month": lenient_number(F.col("month")),
         })
     if name == "orders_table":
         return cleaning.with_columns_in_place(df, {
@@ -147,8 +148,8 @@ def all_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def fact_bucket_count(spark: SparkSession, staged_orders: DataFrame) -> int:
-    """Buckets of about two million sale lines, at most the shuffle partition count."""
-    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Buckets of about two million sale lines, as far as Spark's own limit on buckets allows."""
+    limit = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
     return max(1, min(limit, -(-staged_orders.count() // ROWS_PER_FACT_BUCKET)))
 
 

@@ -5,7 +5,8 @@ store id. The count is one request on the driver and only sizes the job;
 the per-store requests run on the executors, ``spark.range(n)`` split into
 partitions whose number caps the concurrent requests. Each response is
 landed as ``(store_id, fetched_at, status, body)``; failed attempts are
-retried a bounded number of times and every attempt is kept, so the store
+retried a bounded number of times, connection failures included, and a
+store that still has no answer fails the job by name. Every attempt is kept, so the store
 table is later derived from the log by a latest-wins merge
 (``store_api.parse_store_responses``). Because a retried task repeats its
 requests, the log should be written once and read from storage afterwards.
@@ -17,6 +18,7 @@ never appear in a column or a log line.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
 import sys
 import time
@@ -31,11 +33,15 @@ from pyspark.sql import DataFrame, SparkSession
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RESPONSE_SCHEMA = "store_id bigint, fetched_at timestamp_ntz, status int, body string"
-RETRY_STATUSES = (429, 500, 502, 503, 504)
+NO_ANSWER = 0
+RETRY_STATUSES = (NO_ANSWER, 429, 500, 502, 503, 504)
 
 
 def http_get(url: str, headers: dict, timeout: float) -> tuple[int, str]:
-    """(status, body) of a GET; file:// URLs read a local file (status 200, or 404 if absent)."""
+    """(status, body) of a GET; NO_ANSWER and the reason if the connection fails or times out.
+
+    file:// URLs read a local file (status 200, or 404 if absent).
+    """
     request = urllib.request.Request(url, headers=headers)
     try:
         with urllib.request.urlopen(request, timeout=timeout) as response:
@@ -43,8 +49,10 @@ def http_get(url: str, headers: dict, timeout: float) -> tuple[int, str]:
             return status, response.read().decode("utf-8")
     except urllib.error.HTTPError as err:
         return err.code, err.read().decode("utf-8", errors="replace")
-    except (urllib.error.URLError, FileNotFoundError):
-        return 404, json.dumps({"message": "not found"})
+    except (OSError, http.client.HTTPException) as err:
+        if isinstance(getattr(err, "reason", None), FileNotFoundError):
+            return 404, json.dumps({"message": "not found"})
+        return NO_ANSWER, json.dumps({"message": f"no answer: {err}"})
 
 
 def count_items(count_url: str, headers: dict | None = None, field: str = "number_stores",
@@ -69,6 +77,8 @@ def _fetcher(item_url: str, headers: dict, timeout: float, attempts: int, backof
                     if status not in RETRY_STATUSES:
                         break
                     time.sleep(backoff * (2 ** attempt))
+                else:
+                    raise RuntimeError(f"store {int(store_id)} gave no usable answer in {attempts} attempts, last status {status}")
             yield pd.DataFrame(rows, columns=["store_id", "fetched_at", "status", "body"])
     return fetch
 

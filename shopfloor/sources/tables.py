@@ -22,9 +22,3 @@ def table_path(source_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One landed raw table."""
     return spark.read.parquet(table_path(source_dir, name))
-
-
-def register_raw_views(spark: SparkSession, source_dir: str) -> None:
-    """Register every raw table as a temporary view under its own name, for ad-hoc SQL."""
-    for name in RAW_TABLES:
-        read_table(spark, source_dir, name).createOrReplaceTempView(name)

@@ -61,19 +61,21 @@ class SnapshotTable:
         return spark.read.parquet(latest)
 
 
-def file_stream(spark: SparkSession, folder: str, file_glob: str,
+def file_stream(spark: SparkSession, path: str, file_glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet file stream over the files of ``folder`` matching ``file_glob``.
+    """A Parquet file stream over a table: one file, or a folder's files matching ``file_glob``.
 
     The schema is taken from the files already there, so the stream keeps a
     fixed schema; new files landing in the folder are picked up in order of
     arrival, at most ``max_files_per_trigger`` per micro-batch.
     """
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
+    schema = spark.read.option("pathGlobFilter", file_glob).parquet(path).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # Spark takes a plain path for a folder, but a pattern may also match a single file.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
