@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 100_000
 SAMPLE_PER_BUCKET = 200
 REPEAT_CHUNK = 1 << 16
 
@@ -58,26 +57,16 @@ def dense_renumber(df: DataFrame, order_col: str, out_col: str,
     and running offset and is broadcast; within a bucket a partitioned
     ``row_number`` finishes the numbering. The order column must not be null.
 
-    Building the plan runs one aggregate (row count, minimum, maximum). Up to
-    two million rows are split in two at the midpoint of the range, so no
-    bucket can exceed two million rows; larger inputs get quantile buckets
-    from a sampled pass. At least two buckets keep one plan shape at every
-    size: a hash join on the bucket and a window partitioned by it.
+    Building the plan counts the rows and takes the buckets' bounds from a
+    sample. There are two buckets at least, so every size has the same plan: a
+    hash join on the bucket and a window partitioned by it.
     """
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(order_col).alias("lo"),
-                   F.max(order_col).alias("hi")).first()
-    rows = stats["n"]
-    if buckets is None:
-        buckets = min(MAX_BUCKETS, math.ceil(rows / ROWS_PER_BUCKET))
-    if buckets <= 2 and rows <= 2 * ROWS_PER_BUCKET:
-        middle = [] if rows == 0 else [(float(stats["lo"]) + float(stats["hi"])) / 2]
-        keyed = _bucketize(df, order_col, middle)
-    else:
-        keyed = quantile_bucket(df, order_col, max(2, buckets), rows)
+    rows = df.count()
+    keyed = quantile_bucket(df, order_col, max(2, buckets or math.ceil(rows / ROWS_PER_BUCKET)), rows)
     counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_bucket", F.coalesce(F.sum("_rows").over(running), F.lit(0)).alias("_offset"))
-    # offsets holds one row per bucket, at most MAX_BUCKETS rows, so broadcasting it is safe.
+    # offsets holds one row for each million rows of the input, so it is small enough to broadcast.
     within = Window.partitionBy("_bucket").orderBy(F.col(order_col))
     numbered = keyed.join(F.broadcast(offsets), "_bucket").withColumn(
         out_col, (F.col("_offset") + F.row_number().over(within) - 1).cast("long"))
@@ -109,20 +98,14 @@ def previous_distinct(distinct_times: DataFrame, ts_col: str, out_col: str) -> D
 def repeat_rows(df: DataFrame, count_col: str, chunk: int = REPEAT_CHUNK) -> DataFrame:
     """Each row repeated ``count_col`` times (rows with a count below 1 vanish).
 
-    Counts up to ``chunk`` are expanded where they are. Larger counts are cut
-    into chunks that are spread round-robin over tasks before expansion, so a
-    key holding a third of all rows does not land in one task.
+    Counts are cut into pieces of at most ``chunk``, which are spread over tasks
+    before they are expanded, so a key holding a third of all rows does not
+    land in one task.
     """
     cols = [c for c in df.columns if c != count_col]
     n = F.col(count_col)
-    small = df.where((n >= 1) & (n <= chunk)).select(
-        *cols, F.explode(F.sequence(F.lit(1), n.cast("int"))).alias("_rep")).drop("_rep")
-    large = df.where(n > chunk).select(
-        *cols, n.alias("_n"),
-        F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("long"))).alias("_piece"))
-    spread = large.withColumn(
-        "_size", F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_piece") * chunk)
-    ).repartition(df.sparkSession.sparkContext.defaultParallelism)
-    expanded = spread.select(
-        *cols, F.explode(F.sequence(F.lit(1), F.col("_size").cast("int"))).alias("_rep")).drop("_rep")
-    return small.unionByName(expanded)
+    pieces = df.where(n >= 1).select(
+        *cols, n.alias("_n"), F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("long"))).alias("_piece"))
+    size = F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_piece") * chunk)
+    return (pieces.repartition(*cols, "_piece")
+            .select(*cols, F.explode(F.sequence(F.lit(1), size.cast("int"))).alias("_rep")).drop("_rep"))

@@ -207,16 +207,9 @@ def clean_orders(orders: DataFrame) -> DataFrame:
 def duplicate_rows(df: DataFrame, label: str) -> DataFrame:
     """Rows delivered more than once as identical copies: the label and the number of copies.
 
-    Only (label, row hash) pairs are shuffled to find candidates; the rows of
-    candidate pairs (few, as copies are rare) are then grouped on every
-    column, nulls counting as equal, so a hash collision cannot create a
-    false copy.
+    Rows are grouped once, on every column; nulls count as equal.
     """
-    hashed = df.withColumn("_row_hash", F.xxhash64(*[F.col(c) for c in df.columns]))
-    candidates = (hashed.groupBy(label, "_row_hash").agg(F.count(F.lit(1)).alias("_n"))
-                  .where(F.col("_n") > 1).select(label, "_row_hash"))
-    rows = hashed.join(candidates, [label, "_row_hash"], "left_semi").drop("_row_hash")
-    counted = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") > 1).select(label, "copies")
 
 

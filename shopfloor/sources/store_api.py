@@ -24,10 +24,12 @@ def successful_responses(responses: DataFrame) -> DataFrame:
     return responses.where(F.col("status") == HTTP_OK)
 
 
-def decode_store_body(body: F.Column) -> list[F.Column]:
-    """Columns of a store answer, taken as text exactly as sent (index as a long)."""
-    record = F.from_json(body, STORE_BODY_SCHEMA)
-    return [record[name].alias(name) for name in STORE_FIELDS]
+def decode_store_body(body: F.Column) -> F.Column:
+    """The fields of a store answer as columns, taken as text exactly as sent (index as a long).
+
+    The generator keeps the parsed answer whole; selecting its fields would parse the body once for each.
+    """
+    return F.inline(F.array(F.from_json(body, STORE_BODY_SCHEMA)))
 
 
 def latest_bodies(responses: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def latest_bodies(responses: DataFrame) -> DataFrame:
 def parse_store_responses(responses: DataFrame) -> DataFrame:
     """One raw store record per store id, the latest successful answer winning."""
     latest = latest_bodies(responses)
-    return latest.select("store_id", *decode_store_body(F.col("body")))
+    return latest.select("store_id", decode_store_body(F.col("body")))
 
 
 def store_versions(responses: DataFrame) -> DataFrame:

@@ -92,5 +92,5 @@ def read_daily_revenue(spark: SparkSession, table_dir: str) -> DataFrame:
 def read_store_snapshots(spark: SparkSession, table_dir: str) -> DataFrame:
     """The merged store table, decoded into raw store columns."""
     state = SnapshotTable(table_dir).read(spark, "store_id bigint, body string")
-    return state.select("store_id", *decode_store_body(F.col("body"))).select(
+    return state.select("store_id", decode_store_body(F.col("body"))).select(
         "store_id", *STORE_FIELDS)

@@ -31,5 +31,5 @@ def test_lenient_rules_never_fail(spark, values):
 def test_lenient_number_matches_brute_force(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
     got = [r[0] for r in df.orderBy("i").select(lenient_number(F.col("v"))).collect()]
-    want = [float(v) if v is not None and re.fullmatch(PLAIN_NUMBER.strip("^$"), v) else None for v in values]
+    want = [float(v) if v is not None and re.fullmatch(PLAIN_NUMBER.removeprefix("^").removesuffix(r"\z"), v) else None for v in values]
     assert got == want
