@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shopfloor.functions.text import strip_char
+
 # A plain decimal number: optional sign, digits with an optional fraction (or a
 # fraction alone), optional exponent. Spark's own cast would also accept texts
 # such as 12d or 7F, which the store API uses for unreadable values.
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 SMALLINT_RANGE = (-32768, 32767)
+PRICE_TYPE = "decimal(12,2)"
 
 
 def lenient_number(col: Column) -> Column:
@@ -17,6 +20,12 @@ def lenient_number(col: Column) -> Column:
     return F.when(col.rlike(PLAIN_NUMBER), col.cast("double"))
 
 
+def product_price(raw_price: Column) -> Column:
+    """Price in pounds, the pound sign stripped from both ends; null if that is no plain number or too large."""
+    text = strip_char(raw_price, "£")
+    return F.when(text.rlike(PLAIN_NUMBER), text.try_cast(PRICE_TYPE))
+
+
 def fits_smallint(value: Column) -> Column:
     """Whether a number rounds half-to-even into the smallint range."""
     rounded = F.bround(value, 0)

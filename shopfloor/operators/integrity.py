@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.dates import PRODUCT_DATE_FORMATS, parse_dates
-from shopfloor.functions.numbers import PLAIN_NUMBER, fits_smallint
+from shopfloor.functions.numbers import PLAIN_NUMBER, fits_smallint, product_price
 from shopfloor.functions.uuids import is_uuid, uuid_key
 
 # Length bounds of the schema's bounded text columns; other text columns allow 255.
@@ -53,8 +53,8 @@ def rules_for(df: DataFrame, text_columns: list[str]) -> list[Rule]:
         elif name in DATE_TEXT_COLUMNS:
             rules.append(Rule(name, "date", parse_dates(col, PRODUCT_DATE_FORMATS).isNotNull()))
         elif name in DOUBLE_TEXT_COLUMNS:
-            text = F.btrim(col, F.lit("£")) if name == "product_price" else col
-            rules.append(Rule(name, "double", text.rlike(PLAIN_NUMBER)))
+            ok = product_price(col).isNotNull() if name == "product_price" else col.rlike(PLAIN_NUMBER)
+            rules.append(Rule(name, "double", ok))
         elif name in text_columns:
             rules.append(varchar_rule(name))
     return rules

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.dates import PRODUCT_DATE_FORMATS, parse_dates, parse_expiry, parse_mixed_date, parse_time
 from shopfloor.functions.labels import availability_flag
-from shopfloor.functions.numbers import lenient_number, to_smallint
+from shopfloor.functions.numbers import lenient_number, product_price, to_smallint
 from shopfloor.functions.phone import normalize_phone, repair_country_code
-from shopfloor.functions.text import first_digit_run, replace_substring, strip_char
+from shopfloor.functions.text import first_digit_run, replace_substring
 from shopfloor.functions.weights import readable_weight, weight_class, weight_to_kg
 from shopfloor.operators.sequence import dense_renumber
 
@@ -24,8 +24,6 @@ SERVED_COUNTRIES = ("DE", "GB", "US")
 CONTINENT_REPAIRS = (("eeEurope", "Europe"), ("eeAmerica", "America"))
 # Leftover columns of the legacy sale-line table.
 ORDER_LEFTOVER_COLUMNS = ("first_name", "last_name", "unnamed_1", "level_0")
-POUND = "£"
-PRICE_TYPE = "decimal(12,2)"
 
 
 def with_columns_in_place(df: DataFrame, replacements: dict) -> DataFrame:
@@ -166,11 +164,6 @@ def clean_products(products: DataFrame) -> DataFrame:
     return drop_incomplete(converted)
 
 
-def product_price(raw_price: F.Column) -> F.Column:
-    """Price in pounds as decimal(12,2), the pound sign stripped from both ends; null if unreadable."""
-    return strip_char(raw_price, POUND).try_cast(PRICE_TYPE)
-
-
 def products_before_typing(clean: DataFrame) -> DataFrame:
     """Clean products with the derived weight class, text columns not yet typed."""
     return clean.withColumn("weight_class", weight_class(F.col("weight")))

@@ -6,8 +6,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from shopfloor.functions.numbers import lenient_number
+from shopfloor.functions.numbers import lenient_number, product_price
 from shopfloor.functions.uuids import canonical_uuid, is_uuid
+from shopfloor.operators.integrity import rules_for, type_violations_of
 from shopfloor.plans import reports
 from shopfloor.sources.rest import NO_ANSWER, fetch_item_responses, http_get
 from shopfloor.streaming.tables import file_stream
@@ -21,6 +22,15 @@ def test_a_trailing_line_feed_is_not_part_of_a_number_or_uuid(spark):
     assert [tuple(r) for r in got] == [(34.0, True, spelled), (None, False, None), (None, True, spelled)]
 
 
+def test_a_price_is_typed_or_reported_never_neither(spark):
+    prices = ["£10.45", "£12345678901.00", "£ 10.00", "n/a", None]
+    df = spark.createDataFrame([(p,) for p in prices], "product_price string")
+    typed = [r[0] for r in df.select(product_price(F.col("product_price"))).collect()]
+    assert typed == [Decimal("10.45"), None, None, None, None]
+    reported = {r["value"] for r in type_violations_of(df, "dim_products", rules_for(df, ())).collect()}
+    assert reported == set(prices[1:4])
+
+
 def test_store_type_share_rounds_once(spark):
     stores = spark.createDataFrame([(0, "a", "Local"), (1, "b", "Outlet")], "index long, store_code string, store_type string")
     products = spark.createDataFrame([(0, "p", Decimal("0.01"))], "index long, product_code string, product_price decimal(12,2)")
