@@ -63,17 +63,17 @@ def rules_for(df: DataFrame, text_columns: list[str]) -> list[Rule]:
 def type_violations_of(df: DataFrame, table_name: str, rules: list[Rule]) -> DataFrame:
     """One row per broken (column, rule, value) with the number of rows holding it.
 
-    All rules of a table are evaluated in one pass: each row yields one entry
-    per rule, null where the rule holds; the entries are exploded, the nulls
-    dropped and the rest counted (no higher-order function, so the whole
-    projection stays in generated code).
+    All rules of a table are evaluated in one pass. Only rows that break a rule
+    go on to yield one entry per rule, null where the rule holds; the nulls are
+    dropped and the rest counted.
     """
-    broken = F.array(*[
-        F.when(F.col(r.column).isNotNull() & ~r.ok,
-               F.struct(F.lit(r.column).alias("column_name"), F.lit(r.rule).alias("rule"),
-                        F.col(r.column).cast("string").alias("value")))
-        for r in rules])
-    found = df.select(F.explode(broken).alias("v")).where(F.col("v").isNotNull())
+    fails = [F.col(r.column).isNotNull() & ~r.ok for r in rules]
+    entries = F.array(*[
+        F.when(fail, F.struct(F.lit(r.column).alias("column_name"), F.lit(r.rule).alias("rule"),
+                              F.col(r.column).cast("string").alias("value")))
+        for r, fail in zip(rules, fails)])
+    broken = df.where(reduce(Column.__or__, fails))
+    found = broken.select(F.explode(entries).alias("v")).where(F.col("v").isNotNull())
     return (found.groupBy("v.column_name", "v.rule", "v.value")
             .agg(F.count(F.lit(1)).alias("n_rows"))
             .select(F.lit(table_name).alias("table_name"), "column_name", "rule", "value", "n_rows"))
@@ -102,12 +102,11 @@ def primary_key_violations_of(df: DataFrame, table_name: str, key: str) -> DataF
 
 
 def unmatched_keys(fact: DataFrame, column: str, dim: DataFrame, dim_column: str) -> DataFrame:
-    """Distinct non-null fact key values with no dimension row: key_value, lines and units.
+    """Distinct fact key values with no dimension row, null among them: key_value, lines and units.
 
     The fact side is reduced to one row per key value before the anti join.
     """
     per_key = (fact.select(key_column(column).alias("key_value"), "product_quantity")
-               .where(F.col("key_value").isNotNull())
                .groupBy("key_value")
                .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("product_quantity").alias("units")))
     keys = dim.select(key_column(dim_column).alias("key_value")).where(F.col("key_value").isNotNull()).distinct()
@@ -116,7 +115,7 @@ def unmatched_keys(fact: DataFrame, column: str, dim: DataFrame, dim_column: str
 
 def foreign_key_violations_of(fact: DataFrame, links: list[tuple[str, DataFrame, str]]) -> DataFrame:
     """Rows (column_name, key_value, n_rows) for fact key values that match no dimension row."""
-    parts = [unmatched_keys(fact, column, dim, dim_column).select(
+    parts = [unmatched_keys(fact, column, dim, dim_column).where(F.col("key_value").isNotNull()).select(
                  F.lit(column).alias("column_name"), F.col("key_value").cast("string").alias("key_value"),
                  "n_rows")
              for column, dim, dim_column in links]
@@ -125,16 +124,15 @@ def foreign_key_violations_of(fact: DataFrame, links: list[tuple[str, DataFrame,
 
 def unmatched_impact_of(fact: DataFrame, links: list[tuple[str, DataFrame, str]]) -> DataFrame:
     """Per fact key column: lines with a null key, lines and units whose key matches nothing."""
-    columns = [c for c, _, _ in links]
-    null_counts = fact.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    nulls = null_counts.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("null_lines")) for c in columns])).alias("n")
-    ).select("n.*")
-    unmatched = reduce(DataFrame.unionByName, [
+    is_null = F.col("key_value").isNull()
+
+    def total(column: str, counted: Column) -> Column:
+        return F.coalesce(F.sum(F.when(counted, F.col(column))), F.lit(0)).cast("long")
+
+    return reduce(DataFrame.unionByName, [
         unmatched_keys(fact, column, dim, dim_column).agg(
-            F.coalesce(F.sum("n_rows"), F.lit(0)).cast("long").alias("unmatched_lines"),
-            F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("unmatched_units"),
-        ).select(F.lit(column).alias("column_name"), "unmatched_lines", "unmatched_units")
+            total("n_rows", is_null).alias("null_lines"),
+            total("n_rows", ~is_null).alias("unmatched_lines"),
+            total("units", ~is_null).alias("unmatched_units"),
+        ).select(F.lit(column).alias("column_name"), "null_lines", "unmatched_lines", "unmatched_units")
         for column, dim, dim_column in links])
-    return nulls.join(unmatched, "column_name").select(
-        "column_name", "null_lines", "unmatched_lines", "unmatched_units")

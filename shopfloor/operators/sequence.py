@@ -95,9 +95,11 @@ def previous_distinct(distinct_times: DataFrame, ts_col: str, out_col: str) -> D
         "_day", "_prev_in_day", "_carry")
 
 
-def repeat_rows(df: DataFrame, count_col: str, chunk: int = REPEAT_CHUNK) -> DataFrame:
+def repeat_rows(df: DataFrame, count_col: str, chunk: int = REPEAT_CHUNK, position: str | None = None) -> DataFrame:
     """Each row repeated ``count_col`` times (rows with a count below 1 vanish).
 
+    ``position`` names a column that numbers a row's copies from 0.
+
     Counts are cut into pieces of at most ``chunk``, which are spread over tasks
     before they are expanded, so a key holding a third of all rows does not
     land in one task.
@@ -108,4 +110,5 @@ def repeat_rows(df: DataFrame, count_col: str, chunk: int = REPEAT_CHUNK) -> Dat
         *cols, n.alias("_n"), F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("long"))).alias("_piece"))
     size = F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_piece") * chunk)
     return (pieces.repartition(*cols, "_piece")
-            .select(*cols, F.explode(F.sequence(F.lit(1), size.cast("int"))).alias("_rep")).drop("_rep"))
+            .select(*cols, "_piece", F.explode(F.sequence(F.lit(0), (size - 1).cast("int"))).alias("_rep"))
+            .select(*cols, *([(F.col("_piece") * chunk + F.col("_rep")).alias(position)] if position else [])))

@@ -167,7 +167,7 @@ def card_provider_sales(star: DataFrame, cards: DataFrame) -> DataFrame:
 
 def sales_by_time_period(orders: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
     """Sale lines, units and revenue per time-of-day period label."""
-    lines = lines_with_dates(orders, dates, ["time_period"])
+    lines = lines_with_dates(orders, dates, {"time_period": F.col("time_period")})
     reduced = units_by_keys(lines, ["time_period", "product_code"])
     by_period = revenue_by(reduced, products, ["time_period"])
     return by_period.select("time_period", F.col("lines").cast("long").alias("lines"),

@@ -36,7 +36,7 @@ def month_number(month: F.Column) -> F.Column:
 
 def top_sales_months(orders: DataFrame, products: DataFrame, dates: DataFrame, k: int = 6) -> DataFrame:
     """The ``k`` calendar months with the highest revenue, pooled over all years."""
-    lines = lines_with_dates(orders, dates, ["month"]).withColumn("month", month_number(F.col("month")))
+    lines = lines_with_dates(orders, dates, {"month": month_number(F.col("month"))})
     reduced = units_by_keys(lines, ["month", "product_code"])
     by_month = revenue_by(reduced, products, ["month"])
     return (by_month.select(F.col("revenue").cast("double").alias("total_sales"), "month")
@@ -84,7 +84,7 @@ def store_type_share(orders: DataFrame, stores: DataFrame, products: DataFrame)
 
 def best_month_per_year(orders: DataFrame, products: DataFrame, dates: DataFrame, k: int = 10) -> DataFrame:
     """Each year's best month by revenue, then the ``k`` years with the largest such month."""
-    lines = lines_with_dates(orders, dates, ["year", "month"]).withColumn("month", month_number(F.col("month")))
+    lines = lines_with_dates(orders, dates, {"year": F.col("year"), "month": month_number(F.col("month"))})
     reduced = units_by_keys(lines, ["year", "month", "product_code"])
     by_month = revenue_by(reduced, products, ["year", "month"])
     in_year = Window.partitionBy("year").orderBy(F.col("revenue").desc(), F.col("month").asc_nulls_last())

@@ -42,60 +42,62 @@ def product_dim(products: DataFrame) -> DataFrame:
     return first_row_per_key(products.where(F.col("product_code").isNotNull()), "product_code", "index")
 
 
-def date_dim(dates: DataFrame) -> DataFrame:
-    """Clean date rows keyed by lower-cased date_uuid as ``date_key`` (smallest time of day wins)."""
-    keyed = dates.where(F.col("date_uuid").isNotNull())
-    return first_row_per_key(keyed, uuid_key(F.col("date_uuid")), "timestamp", key_name="date_key")
+def with_date_key(df: DataFrame) -> DataFrame:
+    """``df`` with the lower-cased date_uuid as ``date_key``; a table that has the column keeps it.
+
+    Warehouse tables hold lower-cased keys and are bucketed on them, so they bring
+    their own ``date_key``: computing it again would hide the bucketing.
+    """
+    return df if "date_key" in df.columns else df.withColumn("date_key", uuid_key(F.col("date_uuid")))
+
+
+def date_dim(dates: DataFrame, values: dict[str, F.Column]) -> DataFrame:
+    """One row per ``date_key`` with the named ``values`` of its clean date row (smallest time of day wins).
+
+    The date table is as large as the sale lines, so only these values and the
+    time of day are shuffled. Numbers keep the whole group-by in hash tables;
+    texts make Spark sort the keys.
+    """
+    time_digits = F.replace(F.col("timestamp"), F.lit(":"), F.lit("")).cast("int")  # HH:mm:ss as HHmmss
+    keyed = with_date_key(dates).where(F.col("date_key").isNotNull()).select(
+        "date_key", time_digits.alias("_time"),
+        *[value.alias(name) for name, value in values.items()])
+    if len(values) == 1:
+        return keyed.groupBy("date_key").agg(*[F.min_by(name, "_time").alias(name) for name in values])
+    rows = keyed.groupBy("date_key").agg(F.min_by(F.struct(*values), F.col("_time")).alias("_row"))
+    return rows.select("date_key", "_row.*")
 
 
 def sale_instants(dates: DataFrame) -> DataFrame:
     """One zone-less instant per clean date row; invalid parts fail the job."""
-    return dates.select("date_uuid", "year",
+    keys = [c for c in ("date_uuid", "date_key") if c in dates.columns]
+    return dates.select(*keys, "year",
                         sale_instant(F.col("year"), F.col("month"), F.col("day"),
                                      F.col("timestamp")).alias("sale_instant"))
 
 
-def instant_dim(instants: DataFrame, keys_lower_case: bool = False) -> DataFrame:
-    """Sale instants keyed by lower-cased date_uuid as ``date_key`` (smallest instant wins).
-
-    With ``keys_lower_case`` (conformed warehouse tables) the key column is
-    used as it is, so a table bucketed on date_uuid is aggregated in place.
-    """
-    keyed = instants.where(F.col("date_uuid").isNotNull())
-    if keys_lower_case:
-        reduced = keyed.groupBy("date_uuid").agg(F.min("sale_instant").alias("sale_instant"))
-        return reduced.withColumnRenamed("date_uuid", "date_key")
-    return keyed.groupBy(uuid_key(F.col("date_uuid")).alias("date_key")).agg(
-        F.min("sale_instant").alias("sale_instant"))
-
-
-def keyed_lines(orders: DataFrame, keys_lower_case: bool = False) -> DataFrame:
-    """Sale lines with the lower-cased date key used by every date join."""
-    key = F.col("date_uuid") if keys_lower_case else uuid_key(F.col("date_uuid"))
-    return orders.withColumn("date_key", key)
+def instant_dim(instants: DataFrame) -> DataFrame:
+    """Sale instants keyed by lower-cased date_uuid as ``date_key`` (smallest instant wins)."""
+    keyed = with_date_key(instants).where(F.col("date_key").isNotNull())
+    return keyed.groupBy("date_key").agg(F.min("sale_instant").alias("sale_instant"))
 
 
 def lines_with_instants(orders: DataFrame, instants: DataFrame) -> DataFrame:
     """Every clean sale line joined to every sale instant of its date key, repeats kept."""
-    right = instants.select(uuid_key(F.col("date_uuid")).alias("date_key"), "year", "sale_instant")
-    return keyed_lines(orders).join(right, "date_key")
+    right = with_date_key(instants).select("date_key", "year", "sale_instant")
+    return with_date_key(orders).join(right, "date_key")
 
 
 def sales_star_lines(orders: DataFrame, stores: DataFrame, products: DataFrame,
-                     instants: DataFrame, extra: tuple[str, ...] = (),
-                     keys_lower_case: bool = False) -> DataFrame:
+                     instants: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One denormalised row per matched sale line with instant, store, product, price and revenue.
 
-    ``extra`` names further sale-line columns to carry along (such as
-    card_number). ``keys_lower_case`` says the date keys are already
-    lower-cased (conformed warehouse tables), which keeps a date-key
-    bucketing of both sides usable for the join.
+    ``extra`` names further sale-line columns to carry along (such as card_number).
     """
     s = store_dim(stores).select("store_code", "store_type", "country_code")
     p = product_dim(products).select("product_code", "category", "weight_class", "product_price")
-    d = instant_dim(instants, keys_lower_case)
-    joined = (keyed_lines(orders, keys_lower_case)
-              .join(d, "date_key")
+    joined = (with_date_key(orders)
+              .join(instant_dim(instants), "date_key")
               .join(s, "store_code")
               .join(p, "product_code"))
     return joined.select(
@@ -126,7 +128,6 @@ def revenue_by(orders_reduced: DataFrame, products: DataFrame, group_cols: list[
         F.sum("units").alias("units"))
 
 
-def lines_with_dates(orders: DataFrame, dates: DataFrame, date_cols: list[str]) -> DataFrame:
-    """Sale lines inner-joined to the clean date rows (one per date key) for the given columns."""
-    d = date_dim(dates).select("date_key", *date_cols)
-    return keyed_lines(orders).join(d, "date_key")
+def lines_with_dates(orders: DataFrame, dates: DataFrame, values: dict[str, F.Column]) -> DataFrame:
+    """Sale lines inner-joined to the named values of their clean date row (one per date key)."""
+    return with_date_key(orders).join(date_dim(dates, values), "date_key")

@@ -73,12 +73,8 @@ def previous_sale_gap(lines: DataFrame) -> DataFrame:
     before it; its first line carries the real gap and the others a zero gap.
     """
     counted = lines.groupBy("sale_instant").agg(F.count(F.lit(1)).alias("n"))
-    with_prev = previous_distinct(counted, "sale_instant", "previous_instant")
+    each = repeat_rows(previous_distinct(counted, "sale_instant", "previous_instant"), "n", position="copy")
+    previous = F.when(F.col("copy") == 0, F.col("previous_instant")).otherwise(F.col("sale_instant"))
     gap = micros_between(F.col("previous_instant"), F.col("sale_instant")) / MICROS_PER_SECOND
-    firsts = with_prev.select("sale_instant", "previous_instant", gap.cast("long").alias("gap_seconds"))
-    repeats = repeat_rows(
-        with_prev.where(F.col("n") > 1).select(
-            "sale_instant", F.col("sale_instant").alias("previous_instant"),
-            F.lit(0).cast("long").alias("gap_seconds"), (F.col("n") - 1).alias("n")),
-        "n")
-    return firsts.unionByName(repeats)
+    return each.select("sale_instant", previous.alias("previous_instant")).select(
+        "sale_instant", "previous_instant", gap.cast("long").alias("gap_seconds"))

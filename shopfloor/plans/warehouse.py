@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from shopfloor.functions.numbers import lenient_number
 from shopfloor.functions.uuids import uuid_key
 from shopfloor.operators import integrity
-from shopfloor.plans import cleaning
+from shopfloor.plans import cleaning, reports, timing
 from shopfloor.sources.card_pages import assemble_card_table
-from shopfloor.plans.star import sale_instants, sales_star_lines
+from shopfloor.plans.star import lines_with_instants, sale_instants, sales_star_lines
 from shopfloor.sources.sinks import write_bucketed_table, write_table_once
 from shopfloor.sources.store_api import parse_store_responses
 
@@ -200,12 +200,36 @@ def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], target_dir:
     return report
 
 
+def _date_keyed(spark: SparkSession, table: str) -> DataFrame:
+    """A warehouse table with its date_uuid, lower-cased when it was loaded, as the key of date joins."""
+    return spark.table(table).withColumn("date_key", F.col("date_uuid"))
+
+
 def star_lines(spark: SparkSession) -> DataFrame:
     """Denormalised sale lines from the registered warehouse tables.
 
-    The conformed keys are already lower-cased, so sale lines and date rows
-    bucketed on date_uuid meet without a shuffle.
+    Sale lines and date rows are bucketed on date_uuid, so they meet without a shuffle.
+    """
+    return sales_star_lines(_date_keyed(spark, "orders_table"), spark.table("dim_store_details"),
+                            spark.table("dim_products"), sale_instants(_date_keyed(spark, "dim_date_times")))
+
+
+def business_reports(spark: SparkSession) -> dict[str, DataFrame]:
+    """The nine business reports over the registered warehouse tables, by name.
+
+    The tables are clean and typed, so a report only reads the columns it needs, and
+    joins of sale lines to dates need no shuffle.
     """
-    return sales_star_lines(spark.table("orders_table"), spark.table("dim_store_details"),
-                            spark.table("dim_products"), sale_instants(spark.table("dim_date_times")),
-                            keys_lower_case=True)
+    orders, dates = _date_keyed(spark, "orders_table"), _date_keyed(spark, "dim_date_times")
+    stores, products = spark.table("dim_store_details"), spark.table("dim_products")
+    return {
+        "stores_by_country": reports.stores_by_country(stores),
+        "top_localities": reports.top_localities(stores),
+        "top_sales_months": reports.top_sales_months(orders, products, dates),
+        "web_vs_offline": reports.web_vs_offline(orders, stores),
+        "store_type_share": reports.store_type_share(orders, stores, products),
+        "best_month_per_year": reports.best_month_per_year(orders, products, dates),
+        "staff_by_country": reports.staff_by_country(stores),
+        "country_store_sales": reports.country_store_sales(orders, stores, products),
+        "time_between_sales": timing.time_between_sales(lines_with_instants(orders, sale_instants(dates))),
+    }

@@ -74,20 +74,3 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the shared folder for one run of one job."""
     app = spark.sparkContext.applicationId
     return f"{shared_dir(spark)}/{purpose}-{app}-{uuid.uuid4().hex[:12]}"
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, through Hadoop's file system so any scheme works."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-

@@ -9,6 +9,7 @@ column with every column name and type.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
@@ -33,10 +34,13 @@ def write_bucketed_table(df: DataFrame, path: str, table: str, key: str, buckets
     Two tables bucketed the same way on their join key are joined (and
     aggregated on that key) without a shuffle. Rows are first hash-partitioned
     on the key into ``buckets`` partitions, the same hash the bucketing uses,
-    so each bucket is written as one file. Returns the table.
+    so each bucket is written as one file. Rows without a key are spread over all
+    partitions by their other columns and written as further files of one bucket,
+    which joins skip by the files' statistics. Returns the table.
     """
+    spread = F.coalesce(F.col(key), F.xxhash64(*df.columns).cast(df.schema[key].dataType))
     try:
-        (df.repartition(buckets, key).write.mode("errorifexists").bucketBy(buckets, key).sortBy(key)
+        (df.repartition(buckets, spread).write.mode("errorifexists").bucketBy(buckets, key).sortBy(key)
          .option("path", path).saveAsTable(table))
     except AnalysisException as exc:
         if "already exists" in str(exc) or "PATH_ALREADY_EXISTS" in str(exc):

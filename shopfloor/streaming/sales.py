@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.plans.cleaning import clean_orders
-from shopfloor.plans.star import instant_dim, keyed_lines, product_dim, revenue, store_dim
+from shopfloor.plans.star import instant_dim, product_dim, revenue, store_dim, with_date_key
 from shopfloor.sources.store_api import STORE_FIELDS, decode_store_body, successful_responses
 from shopfloor.streaming.tables import SnapshotTable, run_until_caught_up
 
@@ -41,7 +41,7 @@ def daily_revenue_totals(order_stream: DataFrame, products: DataFrame, instants:
     """
     p = product_dim(products).select("product_code", "product_price")
     d = instant_dim(instants)
-    lines = keyed_lines(clean_orders(order_stream)).join(d, "date_key").join(p, "product_code")
+    lines = with_date_key(clean_orders(order_stream)).join(d, "date_key").join(p, "product_code")
     daily = lines.groupBy(F.to_date("sale_instant").alias("sale_date")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("product_quantity").alias("units"),
         F.sum(revenue(F.col("product_quantity"), F.col("product_price"))).alias("revenue"))

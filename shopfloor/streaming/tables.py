@@ -3,9 +3,10 @@
 A ``SnapshotTable`` receives the full result of a stateful streaming
 aggregation after every micro-batch (complete output mode) and writes it to
 a new folder named after the batch id and the attempt. A batch replayed
-after a stop is written again to its own folder with the same content, and
-nothing is ever deleted; readers take a finished folder of the newest batch,
-so the table never shows a partial or doubled batch. The running state
+after a stop is written again to its own folder with the same content; readers
+take a finished folder of the newest batch, so the table never shows a
+partial or doubled batch. A run deletes its own older snapshots but for the
+last few, which slow readers may still hold. The running state
 itself lives in the query's checkpoint, so a restart resumes from the last
 committed batch.
 """
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 VERSION_PREFIX = "version="
+KEPT_SNAPSHOTS = 5
 
 
 class SnapshotTable:
@@ -25,13 +27,22 @@ class SnapshotTable:
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
+        self._written: list[str] = []
 
     def version_path(self, batch_id: int) -> str:
         return f"{self.path}/{VERSION_PREFIX}{batch_id:012d}-{uuid.uuid4().hex[:8]}"
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         """foreachBatch callback: write this batch's snapshot to a folder of its own."""
-        df.write.mode("errorifexists").parquet(self.version_path(batch_id))
+        version = self.version_path(batch_id)
+        df.write.mode("errorifexists").parquet(version)
+        self._written.append(version)
+        while len(self._written) > KEPT_SNAPSHOTS:
+            self._delete(df.sparkSession, self._written.pop(0))
+
+    def _delete(self, spark: SparkSession, version: str) -> None:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(version)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
     def latest_version(self, spark: SparkSession) -> str | None:
         """Path of the newest snapshot whose write finished, or None."""

@@ -47,3 +47,10 @@ def test_parquet_scans_read_only_needed_columns(spark, data_dir, capsys):
     for scan in orders_scans:
         read_schema = scan[scan.index("ReadSchema: "):]
         assert "user_uuid" not in read_schema and "card_number" not in read_schema
+
+
+def test_date_rows_are_reduced_in_hash_tables_by_needed_values(spark, data_dir, capsys):
+    plan = physical_plan(jobs.top_sales_months(spark, f"{data_dir}/sf0.001"), capsys)
+    reductions = [line for line in plan.splitlines() if "min_by(" in line and "date_key" in line]
+    assert reductions and all(node_name(line) == "HashAggregate" for line in reductions)
+    assert not any("time_period" in line for line in reductions)

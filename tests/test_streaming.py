@@ -8,7 +8,7 @@ from shopfloor.plans.cleaning import clean_orders, clean_stores
 from shopfloor.sources.store_api import parse_store_responses
 from shopfloor.sources.tables import read_table
 from shopfloor.streaming import orders_load, sales
-from shopfloor.streaming.tables import file_stream
+from shopfloor.streaming.tables import KEPT_SNAPSHOTS, SnapshotTable, file_stream
 
 
 def _land(df, folder, parts, name):
@@ -68,7 +68,7 @@ def test_stream_store_snapshots_equal_latest_wins_merge(spark, scratch, data_dir
 
 def test_stream_daily_revenue_counts_late_lines(spark, scratch, data_dir):
     from shopfloor.plans.cleaning import clean_date_times, clean_products, enrich_products
-    from shopfloor.plans.star import instant_dim, keyed_lines, product_dim, revenue, sale_instants
+    from shopfloor.plans.star import instant_dim, with_date_key, product_dim, revenue, sale_instants
 
     source = f"{data_dir}/sf0.001"
     orders = read_table(spark, source, "orders_table")
@@ -83,9 +83,20 @@ def test_stream_daily_revenue_counts_late_lines(spark, scratch, data_dir):
     _land(orders.where(F.col("index") < 600), landing, 2, "orders")
     sales.run_daily_revenue(file_stream(spark, folder, "*.parquet", 1), products, instants, table, checkpoint)
     got = sales.read_daily_revenue(spark, table)
-    lines = (keyed_lines(clean_orders(orders)).join(instant_dim(instants), "date_key")
+    lines = (with_date_key(clean_orders(orders)).join(instant_dim(instants), "date_key")
              .join(product_dim(products).select("product_code", "product_price"), "product_code"))
     want = lines.groupBy(F.to_date("sale_instant").alias("sale_date")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("product_quantity").alias("units"),
         F.sum(revenue(F.col("product_quantity"), F.col("product_price"))).cast("double").alias("revenue"))
     assert _multiset(got) == _multiset(want)
+
+
+def test_a_run_keeps_only_its_last_snapshots(spark, scratch):
+    table = SnapshotTable(f"{scratch}/snapshots")
+    earlier = SnapshotTable(table.path)
+    earlier.write_batch(spark.range(1), 0)
+    for batch in range(1, KEPT_SNAPSHOTS + 3):
+        table.write_batch(spark.range(batch), batch)
+    assert table.read(spark).count() == KEPT_SNAPSHOTS + 2
+    # The snapshot of another run is not this run's to delete.
+    assert len(os.listdir(table.path)) == KEPT_SNAPSHOTS + 1

@@ -1,8 +1,11 @@
 """The warehouse build: written tables, violation report, load status and views."""
 
+import uuid
+
 from pyspark.sql import functions as F
 
 from shopfloor.plans import warehouse
+from shopfloor.sources.sinks import write_bucketed_table
 from shopfloor.sources.tables import RAW_TABLES, read_table
 
 
@@ -60,3 +63,33 @@ def test_bucketed_fact_tables_join_without_shuffle(spark, scratch, data_dir, cap
     want = jobs.star.sales_star_lines(jobs._orders(spark, source), jobs._report_stores(spark, source),
                                       jobs._enriched(spark, source), jobs._instants(spark, source))
     assert sorted(map(tuple, lines.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_reports_on_the_warehouse_equal_those_on_raw_tables(spark, scratch, data_dir, capsys):
+    from shopfloor import jobs
+
+    source = f"{data_dir}/sf0.01"
+    raw = {name: read_table(spark, source, name) for name in RAW_TABLES}
+    warehouse.build_warehouse(spark, raw, scratch, fact_buckets=4)
+    reports = warehouse.business_reports(spark)
+    for name, report in reports.items():
+        assert list(map(tuple, report.collect())) == list(map(tuple, getattr(jobs, name)(spark, source).collect())), name
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for name in ("top_sales_months", "best_month_per_year", "time_between_sales"):
+            capsys.readouterr()
+            warehouse.business_reports(spark)[name].explain()
+            assert "Exchange hashpartitioning(date" not in capsys.readouterr().out, name
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_rows_without_a_bucket_key_are_spread_over_files(spark, scratch):
+    rows = spark.range(4000).select("id", F.when(F.col("id") % 2 == 0, F.col("id").cast("string")).alias("key"))
+    table = write_bucketed_table(rows, f"{scratch}/t", f"t_{uuid.uuid4().hex[:8]}", "key", 8)
+    per_file = table.where("key is null").groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in per_file) == 2000
+    assert len(per_file) == 8 and max(r["count"] for r in per_file) < 400
+    keyed = table.where("key is not null").groupBy(F.regexp_extract(F.input_file_name(), r"_(\d+)\.c", 1)).count()
+    assert keyed.count() == 8 and table.where("key is not null").count() == 2000
