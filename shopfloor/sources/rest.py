@@ -56,9 +56,9 @@ def http_get(url: str, headers: dict, timeout: float) -> tuple[int, str]:
 
 
 def count_items(count_url: str, headers: dict | None = None, field: str = "number_stores",
-                timeout: float = 30.0) -> int:
+                timeout: float = 30.0, get=http_get) -> int:
     """The item count from the count endpoint (one request, on the driver)."""
-    status, body = http_get(count_url, headers or {}, timeout)
+    status, body = get(count_url, headers or {}, timeout)
     if status != 200:
         raise RuntimeError(f"count endpoint answered {status}")
     return int(json.loads(body)[field])
@@ -91,7 +91,7 @@ def fetch_item_responses(spark: SparkSession, count_url: str, item_url: str, hea
     ``get(url, headers, timeout) -> (status, body)`` can be replaced, for
     example by a client with connection pooling.
     """
-    n = count_items(count_url, headers, timeout=timeout)
+    n = count_items(count_url, headers, timeout=timeout, get=get)
     parts = partitions or max(1, min(n, spark.sparkContext.defaultParallelism))
     ids = spark.range(0, n, numPartitions=parts)
     return ids.mapInPandas(_fetcher(item_url, dict(headers or {}), timeout, attempts, backoff, get),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.sources import files, sinks
 from shopfloor.sources.card_pages import CARD_HEADER, assemble_card_table
+from shopfloor.sources.jdbc import read_jdbc_table
 from shopfloor.sources.rest import fetch_item_responses
 from shopfloor.sources.store_api import parse_store_responses, store_versions
 
@@ -98,3 +99,24 @@ def test_write_table_once_refuses_second_write(spark, scratch):
         sinks.write_table_once(df.where(F.lit(False)), target)
     assert sorted(map(tuple, first.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
     assert first.columns == ["index", "v"]
+
+
+def test_record_json_reads_arrays_of_records(spark, scratch):
+    first = [{"timestamp": "10:00:00", "month": 7, "year": "2014", "day": "1", "time_period": "Noon", "date_uuid": "a"},
+             {"date_uuid": "b", "month": None, "extra": 1}]
+    for name, records in (("one.json", first), ("two.json", [])):
+        with open(os.path.join(scratch, name), "w") as handle:
+            json.dump(records, handle, indent=1)
+    got = sorted((tuple(r) for r in files.read_record_json(spark, scratch).collect()), key=lambda r: r[-1])
+    assert got == [("10:00:00", "7", "2014", "1", "Noon", "a"), (None, None, None, None, None, "b")]
+
+
+def test_jdbc_bounds_come_from_the_database(spark):
+    url = f"jdbc:derby:memory:bounds_{os.getpid()};create=true"
+    rows = spark.range(5, 105).select(F.col("id").alias("index"), F.col("id").cast("string").alias("name"))
+    sinks.write_jdbc_table(rows, url, "labelled")
+    read = read_jdbc_table(spark, url, "labelled", partition_column="index", num_partitions=4)
+    assert read.rdd.getNumPartitions() == 4
+    assert sorted(r["index"] for r in read.collect()) == list(range(5, 105))
+    sizes = read.groupBy(F.spark_partition_id()).count().collect()
+    assert sorted(r["count"] for r in sizes) == [25, 25, 25, 25]
