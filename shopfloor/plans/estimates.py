@@ -37,7 +37,7 @@ def approx_quantity_percentiles(orders: DataFrame) -> DataFrame:
 
 
 def approx_top_products(orders: DataFrame, share: float = 0.01) -> DataFrame:
-    """Products holding at least ``share`` of all sale lines, found with Misra-Gries summaries.
+    """Products holding at least ``share`` of all sale lines, found with Spark's frequent-items sketch.
 
     Lines with a null product code count towards the total but are never reported.
     """

@@ -44,7 +44,7 @@ TEXT_COLUMNS = {
     "dim_users": ["first_name", "last_name", "company", "email_address", "address", "country",
                   "country_code", "phone_number"],
     "dim_card_details": ["card_number", "expiry_date", "card_provider"],
-    "dim_store_details": ["address", "locality", "store_code", "store_type", "country_code", "continent"],
+    "dim_store_details": ["address", "lat", "locality", "store_code", "store_type", "country_code", "continent"],
     "dim_products": ["product_name", "category", "EAN", "product_code", "weight_class"],
     "dim_date_times": ["year", "day", "time_period"],
     "orders_table": ["card_number", "store_code", "product_code"],
@@ -71,7 +71,7 @@ def untyped_tables(raw: dict[str, DataFrame], renumber: bool = True) -> dict[str
     return {
         "dim_users": users,
         "dim_card_details": cleaning.clean_cards(assemble_card_table(raw["card_pages"])),
-        "dim_store_details": stores.drop("lat"),
+        "dim_store_details": stores,
         "dim_products": cleaning.products_before_typing(products),
         "dim_date_times": cleaning.clean_date_times(raw["date_details"]),
         "orders_table": cleaning.clean_orders(raw["orders_table"]),
@@ -83,7 +83,7 @@ def conform(name: str, df: DataFrame) -> DataFrame:
     if name == "dim_users":
         return cleaning.with_columns_in_place(df, {"user_uuid": uuid_key(F.col("user_uuid"))})
     if name == "dim_store_details":
-        return cleaning.type_stores(df)
+        return cleaning.type_stores(df.drop("lat"))
     if name == "dim_products":
         return cleaning.enrich_products(df.drop("weight_class"))
     if name == "dim_date_times":
