@@ -85,13 +85,14 @@ def _fetcher(item_url: str, headers: dict, timeout: float, attempts: int, backof
 
 def fetch_item_responses(spark: SparkSession, count_url: str, item_url: str, headers: dict | None = None,
                          partitions: int | None = None, timeout: float = 30.0, attempts: int = 4,
-                         backoff: float = 0.5, get=http_get) -> DataFrame:
+                         backoff: float = 0.5, get=http_get, get_count=http_get) -> DataFrame:
     """The response log of one request (plus bounded retries) per item id 0..n-1.
 
     ``get(url, headers, timeout) -> (status, body)`` can be replaced, for
-    example by a client with connection pooling.
+    example by a client with connection pooling; ``get_count`` does the same
+    for the one request of the count.
     """
-    n = count_items(count_url, headers, timeout=timeout, get=get)
+    n = count_items(count_url, headers, timeout=timeout, get=get_count)
     parts = partitions or max(1, min(n, spark.sparkContext.defaultParallelism))
     ids = spark.range(0, n, numPartitions=parts)
     return ids.mapInPandas(_fetcher(item_url, dict(headers or {}), timeout, attempts, backoff, get),
