@@ -48,7 +48,8 @@ def line_cleaning(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's place in training sequences of 1,024 tokens, with a checksum of its ids."""
-    pieces = packing.pack_documents(_table(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    pieces = packing.pack_documents(_table(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"),
+                                    added_tokens=packing.read_added_tokens(tokenizer_file("byte_bpe_50k.json")))
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 

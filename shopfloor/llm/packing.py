@@ -10,6 +10,8 @@ of sequences not yet full; at the end those are joined and cut to length.
 from __future__ import annotations
 
 import base64
+import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,17 +31,25 @@ CACHE = 1 << 18
 PIECES = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, tokens binary"
 
 
+def read_added_tokens(tokenizer_file: str) -> dict[str, int]:
+    """The ids of the tokens, such as end markers, that a tokenizer's JSON file adds to its byte-pair vocabulary."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 class Encoder:
     """Byte-pair ids of many texts.
 
     No token runs from a word into the white space behind it, so each word is encoded once, together with the
-    white space before it, and looked up afterwards.
+    white space before it, and looked up afterwards. Texts that hold an added token are encoded in one go.
     """
 
-    def __init__(self, ranks: str):
+    def __init__(self, ranks: str, added_tokens: dict[str, int] | None = None):
         lines = (line.split() for line in ranks.splitlines() if line)
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens={},
-                                          mergeable_ranks={base64.b64decode(a): int(b) for a, b in lines})
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens=added_tokens or {},
+                                          mergeable_ranks={base64.b64decode(a): int(b) for a, b in lines
+                                                           if int(b) not in (added_tokens or {}).values()})
+        self.added = re.compile("|".join(map(re.escape, added_tokens)).encode()) if added_tokens else None
         self.known: dict[str, np.ndarray] = {}
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -48,6 +58,8 @@ class Encoder:
         wide = np.zeros(data.size + 1, bool)
         for lead, follow in WIDE_SPACES:
             wide[1:-1] |= (data[:-1] == lead) & (data[1:] == follow)
+        if self.added:
+            wide[[found.start() for found in self.added.finditer(data.tobytes())]] = True
         whole = np.diff(np.concatenate([[0], np.cumsum(wide)])[offsets]) > 0
         inner = np.ones(ends.size, bool)
         inner[(word_offsets[1:] - 1)[np.diff(word_offsets) > 0]] = False  # the last word takes what follows it
@@ -68,7 +80,7 @@ class Encoder:
         if found is None:
             if len(self.known) >= CACHE:
                 self.known.clear()
-            found = np.array(self.encoding.encode_ordinary(unit), np.uint32)
+            found = np.array(self.encoding.encode(unit, allowed_special="all"), np.uint32)
             if len(unit) < 64:
                 self.known[unit] = found
         return found
@@ -123,13 +135,15 @@ class HarmonicPacker:
             yield sequence
 
 
-def pack_documents(documents: DataFrame, ranks_file: str, capacity: int = 1024, end_token: int = 0) -> DataFrame:
+def pack_documents(documents: DataFrame, ranks_file: str, capacity: int = 1024, end_token: int = 0,
+                   added_tokens: dict[str, int] | None = None) -> DataFrame:
     """The pieces of all documents (doc_id, text) in sequences of at most ``capacity`` tokens, a power of two.
 
     Each document's ids, followed by ``end_token``, are cut into pieces. ``start`` is where a piece begins in its
     document, ``offset`` where it begins in its sequence, ``tokens`` its ids as little-endian unsigned 32-bit
     numbers. A null or empty text is the end token alone. Repeated rows are packed each. ``ranks_file`` is the
-    tokenizer's rank file, which the driver reads.
+    tokenizer's rank file, which the driver reads. ``added_tokens`` get their ids where a text holds them; without
+    them, such markers are ordinary text.
     """
     with open(ranks_file, encoding="ascii") as file:
         shared = documents.sparkSession.sparkContext.broadcast(file.read())
@@ -137,7 +151,7 @@ def pack_documents(documents: DataFrame, ranks_file: str, capacity: int = 1024,
     kind = dict(narrow.dtypes)["doc_id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer, rows, size = Encoder(shared.value), HarmonicPacker(capacity), [], 0
+        encode, packer, rows, size = Encoder(shared.value, added_tokens), HarmonicPacker(capacity), [], 0
         number = TaskContext.get().partitionId() << 36
         id_type = None
 

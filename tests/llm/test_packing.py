@@ -61,3 +61,15 @@ def test_cut_lengths_fill_their_class():
 
 def test_empty_table(no_documents):
     assert packing.pack_documents(no_documents, tokenizer_file("byte_bpe_50k.tiktoken")).count() == 0
+
+
+def test_added_tokens_get_their_ids(spark):
+    # Made-up texts that hold the tokenizer's end marker.
+    texts = ["one <|endoftext|> two", "a  <|endoftext|>\n\n b<|endoftext|><|endoftext|>", "<|endoftext|>", "<|endof text|> x", "plain"]
+    plain = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    added = packing.read_added_tokens(tokenizer_file("byte_bpe_50k.json"))
+    pieces = packing.pack_documents(table, tokenizer_file("byte_bpe_50k.tiktoken"), added_tokens=added).orderBy("doc_id", "start").collect()
+    for i, text in enumerate(texts):
+        ids = np.frombuffer(b"".join(p.tokens for p in pieces if p.doc_id == i), "<u4").tolist()
+        assert ids == plain.encode(text, add_special_tokens=False).ids + [0]
