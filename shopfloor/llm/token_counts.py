@@ -27,6 +27,13 @@ def read_vocabulary(model_file: str) -> list[tuple[str, float]]:
     return [(model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size())]
 
 
+def read_text_pieces(model_file: str) -> list[tuple[str, float]]:
+    """The pieces that texts are split into: no control, unknown or byte pieces, whose names are ordinary text."""
+    model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    return [piece for i, piece in enumerate(read_vocabulary(model_file))
+            if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+
+
 class PieceCounter:
     """Best score and piece count of units of text.
 
@@ -85,7 +92,7 @@ def count_tokens(documents: DataFrame, model_file: str) -> DataFrame:
     The text's spaces are marked and one is put before its first word, as the vocabulary expects. Null and empty
     texts have no tokens. ``model_file`` is read by the driver.
     """
-    vocabulary = documents.sparkSession.sparkContext.broadcast(read_vocabulary(model_file))
+    vocabulary = documents.sparkSession.sparkContext.broadcast(read_text_pieces(model_file))
     counters: list[PieceCounter] = []
 
     def measure(data: np.ndarray, offsets: np.ndarray) -> list:

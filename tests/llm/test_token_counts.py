@@ -32,3 +32,12 @@ def test_counts_of_landed_documents(spark, data_dir, tokenizer):
 
 def test_empty_table(no_documents):
     assert token_counts.count_tokens(no_documents, tokenizer_file("piece_bpe_32k.model")).count() == 0
+
+
+def test_names_of_control_pieces_are_ordinary_text(spark):
+    model = tokenizer_file("piece_bpe_32k.model")
+    names = {"<unk>", "<s>", "</s>", *(f"<0x{i:02X}>" for i in range(256))}
+    ordinary = Tokenizer(models.Unigram([x for x in token_counts.read_vocabulary(model) if x[0] not in names], 0, False))
+    ordinary.pre_tokenizer = pre_tokenizers.Metaspace(prepend_scheme="always", split=True)
+    texts = ["<s>", "a </s> b", "the <unk> word", "line<0x0A>end", "<s>struck</s> out"]
+    check(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), ordinary)
