@@ -57,24 +57,28 @@ def tree_lines(documents: DataFrame, with_words: bool) -> DataFrame:
     return flat_map_texts(documents, "number bigint, leaf bigint, line bigint" + ", words binary" * with_words, measure)
 
 
-def recurring_in_leaf(words: np.ndarray, documents: np.ndarray, least: int, likeness: float) -> np.ndarray:
-    """Which lines of a leaf belong to templates in at least ``least`` documents.
+def templates_in_leaf(words: np.ndarray, documents: np.ndarray, least: int, likeness: float) -> np.ndarray:
+    """The row that each line's template formed around, or -1 if its lines' documents add up to under ``least``.
 
     ``words`` has a row for each distinct line, the most frequent first. Each template forms around the most
     frequent line left and takes those that agree in a share ``likeness`` of the words behind the leading ones.
     """
-    recurring, left = np.zeros(len(words), bool), np.arange(len(words))
+    template, left = np.full(len(words), -1), np.arange(len(words))
     tail = words[:, LEADING_WORDS:]
     while left.size and documents[left].sum() >= least:
         alike = (tail[left] == tail[left[0]]).sum(axis=1) >= likeness * tail.shape[1]
         if documents[left[alike]].sum() >= least:
-            recurring[left[alike]] = True
+            template[left[alike]] = left[0]
         left = left[~alike]
-    return recurring
+    return template
 
 
-def recurring_lines(documents: DataFrame, least_documents: int, likeness: float) -> DataFrame:
-    """The distinct hashes (leaf, line) of all lines whose template stands in ``least_documents`` documents."""
+def line_templates(documents: DataFrame, least_documents: int, likeness: float) -> DataFrame:
+    """(leaf, line, template) of all distinct lines whose template may stand in ``least_documents`` documents.
+
+    A document counts here for each of its lines, so the templates' distinct documents are still to be counted.
+    A template's name is the hash of the line it formed around.
+    """
     distinct = (tree_lines(documents, True).groupBy("leaf", "line")
                 .agg(F.count("*").alias("documents"), F.first("words").alias("words")))
 
@@ -92,18 +96,21 @@ def recurring_lines(documents: DataFrame, least_documents: int, likeness: float)
 
     def chosen(table: pa.Table) -> pa.RecordBatch:
         leaves, lines, counts = (table.column(i).to_numpy() for i in range(3))
-        recurring = np.zeros(leaves.size, bool)
+        template = np.full(leaves.size, -1)
         if leaves.size:
             heads = np.flatnonzero(np.concatenate([[True], leaves[1:] != leaves[:-1]]))
             edges = np.append(heads, leaves.size)
             for i in np.flatnonzero(np.add.reduceat(counts, heads) >= least_documents):
                 rows = slice(edges[i], edges[i + 1])
                 words = np.frombuffer(b"".join(table.column(3)[edges[i]:edges[i + 1]].to_pylist()), np.uint16)
-                recurring[rows] = recurring_in_leaf(words.reshape(edges[i + 1] - edges[i], -1), counts[rows], least_documents, likeness)
-        return pa.RecordBatch.from_arrays([pa.array(leaves[recurring]), pa.array(lines[recurring])], names=["leaf", "line"])
+                own = templates_in_leaf(words.reshape(edges[i + 1] - edges[i], -1), counts[rows], least_documents, likeness)
+                template[rows] = np.where(own < 0, -1, own + edges[i])
+        found = template >= 0
+        columns = [leaves[found], lines[found], lines[template[found]]]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["leaf", "line", "template"])
 
     return (distinct.repartition("leaf").sortWithinPartitions("leaf", F.desc("documents"), "line")
-            .select("leaf", "line", "documents", "words").mapInArrow(run, "leaf bigint, line bigint"))
+            .select("leaf", "line", "documents", "words").mapInArrow(run, "leaf bigint, line bigint, template bigint"))
 
 
 def drop_recurring_lines(documents: DataFrame, least_documents: int = 10, likeness: float = 0.6) -> DataFrame:
@@ -116,7 +123,13 @@ def drop_recurring_lines(documents: DataFrame, least_documents: int = 10, likene
     """
     key = F.xxhash64("doc_id", "text")
     keyed = documents.select(key.alias("doc_id"), "text")
-    gone = (tree_lines(keyed, False).join(recurring_lines(keyed, least_documents, likeness), ["leaf", "line"])
+    lines = (tree_lines(keyed, False).join(line_templates(keyed, least_documents, likeness), ["leaf", "line"])
+             .groupBy("doc_id").agg(F.collect_set(F.struct("template", "number")).alias("lines"))
+             .select("doc_id", F.explode("lines").alias("line"))
+             .select("doc_id", "line.*").checkpoint())
+    recurring = (lines.select("template", "doc_id").distinct().groupBy("template").count()
+                 .where(F.col("count") >= least_documents))
+    gone = (lines.join(recurring, "template", "left_semi")
             .groupBy(F.col("doc_id").alias("__key")).agg(F.collect_set("number").alias("__gone")))
     joined = documents.withColumn("__key", key).join(gone, "__key", "left")
     rest = F.expr("array_join(filter(split(text, '\\n'), (line, i) -> not array_contains(__gone, cast(i as bigint))), '\\n')")

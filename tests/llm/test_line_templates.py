@@ -32,3 +32,14 @@ def test_odd_rows(odd_documents, no_documents):
     kept = {(r.doc_id, r.text) for r in found.where("dropped_lines = 0").collect()}
     assert kept <= {(r.doc_id, r.text) for r in odd_documents.collect()}
     assert line_templates.drop_recurring_lines(no_documents).count() == 0
+
+
+def test_like_lines_of_one_document_stay(spark):
+    # A made-up table whose rows differ in numbers and one word.
+    draw = random.Random(10)
+    word = lambda: "".join(draw.choice("abcdefgh") for _ in range(6))
+    prose = " ".join(word() for _ in range(400))
+    text = "\n".join([prose, *(f"Size of part {i} in {word()} boxes is {i * 7} by {i * 3} mm" for i in range(20))])
+    table = spark.createDataFrame([(1, text), (2, prose[:900])], "doc_id bigint, text string")
+    found = {r.doc_id: (r.text, r.dropped_lines) for r in line_templates.drop_recurring_lines(table).collect()}
+    assert found == {1: (text, 0), 2: (prose[:900], 0)}
