@@ -3,7 +3,8 @@
 A line's path in the tree is its number of words and its leading words, with
 words that hold a digit replaced by a wildcard. Within a leaf, lines that agree
 in most of their other words form one template, whose differing words are its
-variable fields. Lines of templates that stand in many documents are dropped.
+variable fields. Lines of templates that stand in many documents are dropped;
+near-duplicates count as one document there, so copies do not lose their text.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.llm.text_arrays import (
     flat_map_texts, line_spans, owners, repeats_earlier, span_hashes, window_hashes, word_spans)
+from shopfloor.llm.simhash import near_duplicates
 
 LEADING_WORDS = 3
 DIGITS = np.isin(np.arange(256), list(b"0123456789"))
@@ -116,25 +118,25 @@ def line_templates(documents: DataFrame, least_documents: int, likeness: float)
 def drop_recurring_lines(documents: DataFrame, least_documents: int = 10, likeness: float = 0.6) -> DataFrame:
     """``documents`` (doc_id, text and any further columns) without recurring lines; every row stays.
 
-    ``dropped_lines`` counts the lines taken out and replaces a column of that name. A document that would lose
-    over half its bytes is a copy of others rather than a page with boilerplate: it keeps its text, for document
-    deduplication to judge. Null texts stay null and empty ones empty. Lines are compared by 64-bit hashes; a
-    leaf holds two bytes for each word of its distinct lines in one task.
+    A line recurs if its template stands in ``least_documents`` documents, of which near-duplicates count as one.
+    ``dropped_lines`` counts the lines taken out and replaces a column of that name. Null texts stay null and empty
+    ones empty. Lines are compared by 64-bit hashes; a leaf holds two bytes for each word of its distinct lines in
+    one task.
     """
     key = F.xxhash64("doc_id", "text")
     keyed = documents.select(key.alias("doc_id"), "text")
+    groups = near_duplicates(keyed).select("doc_id", "component_id").distinct()
     lines = (tree_lines(keyed, False).join(line_templates(keyed, least_documents, likeness), ["leaf", "line"])
              .groupBy("doc_id").agg(F.collect_set(F.struct("template", "number")).alias("lines"))
-             .select("doc_id", F.explode("lines").alias("line"))
-             .select("doc_id", "line.*").checkpoint())
-    recurring = (lines.select("template", "doc_id").distinct().groupBy("template").count()
+             .join(groups, "doc_id").select("doc_id", "component_id", F.explode("lines").alias("line"))
+             .select("doc_id", "component_id", "line.*").checkpoint())
+    recurring = (lines.select("template", "component_id").distinct().groupBy("template").count()
                  .where(F.col("count") >= least_documents))
     gone = (lines.join(recurring, "template", "left_semi")
             .groupBy(F.col("doc_id").alias("__key")).agg(F.collect_set("number").alias("__gone")))
     joined = documents.withColumn("__key", key).join(gone, "__key", "left")
     rest = F.expr("array_join(filter(split(text, '\\n'), (line, i) -> not array_contains(__gone, cast(i as bigint))), '\\n')")
-    joined = joined.withColumn("__rest", F.when(F.col("__gone").isNotNull(), rest))
-    boilerplate = F.col("__rest").isNotNull() & (2 * F.octet_length("__rest") >= F.octet_length("text"))
-    return (joined.withColumn("dropped_lines", F.when(boilerplate, F.size("__gone")).otherwise(0))
-            .withColumn("text", F.when(boilerplate, F.col("__rest")).otherwise(F.col("text")))
+    dropped = F.col("__gone").isNotNull()
+    return (joined.withColumn("dropped_lines", F.when(dropped, F.size("__gone")).otherwise(0))
+            .withColumn("text", F.when(dropped, rest).otherwise(F.col("text")))
             .select(*(c for c in documents.columns if c != "dropped_lines"), "dropped_lines"))

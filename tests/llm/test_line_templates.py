@@ -34,6 +34,17 @@ def test_odd_rows(odd_documents, no_documents):
     assert line_templates.drop_recurring_lines(no_documents).count() == 0
 
 
+def test_short_pages_lose_boilerplate_that_is_most_of_their_text(spark):
+    # Made-up pages: a long notice under a few words of their own.
+    draw = random.Random(9)
+    word = lambda: "".join(draw.choice("abcdefgh") for _ in range(6))
+    notice = "All prices include taxes and every order ships within two working days from our store"
+    own = [" ".join(word() for _ in range(6)) for _ in range(30)]
+    table = spark.createDataFrame([(i, f"{text}\n{notice}") for i, text in enumerate(own)], "doc_id bigint, text string")
+    found = {r.doc_id: (r.text, r.dropped_lines) for r in line_templates.drop_recurring_lines(table).collect()}
+    assert found == {i: (text, 1) for i, text in enumerate(own)}
+
+
 def test_like_lines_of_one_document_stay(spark):
     # A made-up table whose rows differ in numbers and one word.
     draw = random.Random(10)
