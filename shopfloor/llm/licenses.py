@@ -9,12 +9,14 @@ which word to which.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shopfloor.llm.license_notices import CLAUSES, TELLING
 from shopfloor.llm.text_arrays import flat_map_texts, plain_words, window_hashes
 
 RUN = 3
@@ -55,20 +57,27 @@ def align(notice: np.ndarray, words: np.ndarray, shift: int, band: int) -> tuple
     return best[1:]
 
 
+def word_hashes(text: str) -> np.ndarray:
+    data = np.frombuffer(text.encode(), np.uint8)
+    return plain_words(data, np.array([0, data.size]))[0]
+
+
 def scan_licenses(documents: DataFrame, notices: list[tuple[str, str]], least_coverage: float = 0.8) -> DataFrame:
     """A row for each place where a document (doc_id, text) holds a notice.
 
     ``coverage`` is the share of the notice's words found in order, at least ``least_coverage``; words and bytes
     are counted from the text's start, the last word included, the end byte not. Case and punctuation do not
     count. Notices of under ten words must be there in full, as one word may name the license; they need three.
+    Version numbers and words that tell a license from its siblings must match.
     Of overlapping places only the one with most matching words is reported. Null and empty texts have none; repeated rows are reported each.
     """
     names = [name for name, _ in notices]
-    texts = []
+    texts, needed, telling = [], [], set(word_hashes(TELLING).tolist())
     index = defaultdict(list)
     for number, (_, text) in enumerate(notices):
-        data = np.frombuffer(text.encode(), np.uint8)
-        texts.append(plain_words(data, np.array([0, data.size]))[0])
+        texts.append(word_hashes(text))
+        versions = " ".join(re.findall(r"\bv?\d+\b", text.lower()))
+        needed.append(set(word_hashes(f"{versions} {CLAUSES} {TELLING}").tolist()) & set(texts[-1].tolist()))
         runs = window_hashes(texts[-1], RUN)
         for place in winnowed(runs):
             index[int(runs[place])].append((number, place))
@@ -84,7 +93,10 @@ def scan_licenses(documents: DataFrame, notices: list[tuple[str, str]], least_co
                 continue
             last = (number, shift)
             matches, first, end = align(texts[number], words, shift, band)
-            if matches >= (least_coverage if texts[number].size >= SHORT else 1) * texts[number].size:
+            if matches < (least_coverage if texts[number].size >= SHORT else 1) * texts[number].size:
+                continue
+            there = set(words[first:end + 1].tolist())
+            if needed[number] <= there and there & telling <= needed[number]:
                 found.append((matches, -number, first, end))
         kept = []
         for matches, number, first, end in sorted(found, reverse=True):

@@ -28,3 +28,21 @@ def test_every_landed_notice_line_is_found(spark, data_dir):
 def test_odd_rows(odd_documents, no_documents):
     assert licenses.scan_licenses(odd_documents, NOTICES).count() == 0
     assert licenses.scan_licenses(no_documents, NOTICES).count() == 0
+
+
+def test_siblings_are_told_apart(spark):
+    bsd = next(text for name, text in NOTICES if name == "BSD-2-Clause" and len(text) > 100)
+    third = ("Neither the name of the University nor the names of its contributors may be used to endorse or promote products "
+             "derived from this software without specific prior written permission.")
+    lesser = ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+              "Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) "
+              "any later version.")
+    cases = [("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."), ("LGPL-2.1", lesser.format("2.1")),
+             ("LGPL-3.0", lesser.format("3")), ("GPL-2.0", lesser.format("2").replace("Lesser ", "")),
+             ("GPL-3.0", lesser.format("3").replace("Lesser ", "")), ("AGPL-3.0", lesser.format("3").replace("Lesser", "Affero")),
+             ("BSD-2-Clause", bsd), ("BSD-3-Clause", f"{bsd} {third}"), ("CC-BY-SA-4.0", "Attribution-ShareAlike 4.0 International"),
+             ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+             ("ISC", next(text for name, text in NOTICES if name == "ISC"))]
+    rows = [(i, f"Some words. {text} More words.") for i, (_, text) in enumerate(cases)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string"), NOTICES).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(cases)]
