@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import licenses, line_rules, line_templates, packing, quality, repeats, simhash, warc
+from shopfloor.llm import licenses, line_rules, line_templates, packing, quality, repeats, simhash, vector_search, warc
 from shopfloor.llm import benchmark_leaks as leaks
 from shopfloor.llm import token_counts as token_counter
 from shopfloor.llm.license_notices import NOTICES
@@ -85,3 +85,9 @@ def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
     """What every document keeps without strings of 50 bytes that an earlier document holds."""
     kept = repeats.remove_repeats(_table(spark, source_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five vectors with the highest inner products for every fiftieth vector, among all others."""
+    vectors = _table(spark, source_dir, "embeddings")
+    return vector_search.highest_products(vectors.where("vec_id % 50 = 0"), vectors)

@@ -96,6 +96,17 @@ def plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return span_hashes(data, starts, ends), starts, ends, word_offsets
 
 
+def letter_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of ASCII letters and letters from U+00C0 to U+00FF: starts, ends, the bytes inside, each text's runs."""
+    folded = data | 0x20
+    wide = np.zeros(data.size, bool)
+    wide[:-1] = (data[:-1] == 0xC3) & (data[1:] >= 0x80)
+    inside = ((folded >= 97) & (folded <= 122)) | wide
+    inside[1:] |= wide[:-1]
+    starts, ends, run_offsets = _spans(inside, offsets)
+    return starts, ends, inside, run_offsets
+
+
 def unique_units(data: np.ndarray, cuts: np.ndarray) -> tuple[list[str], np.ndarray]:
     """The distinct strings between neighbouring cuts, and for each place which of them stands there."""
     buffers = [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)]
