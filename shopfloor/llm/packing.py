@@ -49,6 +49,7 @@ class Encoder:
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens=added_tokens or {},
                                           mergeable_ranks={base64.b64decode(a): int(b) for a, b in lines
                                                            if int(b) not in (added_tokens or {}).values()})
+        self.markers = tuple(added_tokens or ())
         self.added = re.compile("|".join(map(re.escape, added_tokens)).encode()) if added_tokens else None
         self.known: dict[str, np.ndarray] = {}
 
@@ -80,7 +81,9 @@ class Encoder:
         if found is None:
             if len(self.known) >= CACHE:
                 self.known.clear()
-            found = np.array(self.encoding.encode(unit, allowed_special="all"), np.uint32)
+            marked = any(marker in unit for marker in self.markers)
+            ids = self.encoding.encode(unit, allowed_special="all") if marked else self.encoding.encode_ordinary(unit)
+            found = np.array(ids, np.uint32)
             if len(unit) < 64:
                 self.known[unit] = found
         return found
