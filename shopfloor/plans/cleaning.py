@@ -65,7 +65,11 @@ def complete_users(users: DataFrame) -> DataFrame:
 
 def clean_users(users: DataFrame) -> DataFrame:
     """Clean customers: served countries, complete rows only, index renumbered in source order."""
-    complete = complete_users(users)
+    return renumber_users(complete_users(users))
+
+
+def renumber_users(complete: DataFrame) -> DataFrame:
+    """Clean customers with their index counted from 0 in source order."""
     renumbered = dense_renumber(complete, "index", "_new_index")
     return renumbered.select(*[F.col("_new_index").alias("index") if c == "index" else F.col(c)
                                for c in complete.columns])
@@ -97,7 +101,9 @@ def lenient_store_numbers(stores: DataFrame) -> DataFrame:
 
 
 def stores_before_typing(stores: DataFrame) -> DataFrame:
-    """Served-country stores with numbers coerced (staff still a double) and continents repaired.
+    """Served-country stores with coordinates as numbers and continents repaired.
+
+    staff_numbers stays text where it is a plain number, for checks to report as sent, and is null elsewhere.
 
     Rows are kept whatever their nulls; store_id is still present for ordering.
     """
@@ -108,7 +114,7 @@ def stores_before_typing(stores: DataFrame) -> DataFrame:
         "store_id", "index", "address",
         lenient_number(F.col("longitude")).alias("longitude"),
         "lat", "locality", "store_code",
-        lenient_number(F.col("staff_numbers")).alias("staff_numbers"),
+        F.when(lenient_number(F.col("staff_numbers")).isNotNull(), F.col("staff_numbers")).alias("staff_numbers"),
         parse_mixed_date(F.col("opening_date")).alias("opening_date"),
         "store_type",
         lenient_number(F.col("latitude")).alias("latitude"),
@@ -124,7 +130,7 @@ STORE_COLUMNS = ("index", "address", "longitude", "lat", "locality", "store_code
 
 
 def clean_stores_untyped(stores: DataFrame) -> DataFrame:
-    """Clean stores with staff_numbers still a double (before the smallint check)."""
+    """Clean stores with staff_numbers still text (before the smallint check)."""
     kept = stores_before_typing(stores)
     renumbered = dense_renumber(kept, "store_id", "_new_index")
     return renumbered.select(*[F.col("_new_index").alias("index") if c == "index" else F.col(c)
@@ -132,7 +138,7 @@ def clean_stores_untyped(stores: DataFrame) -> DataFrame:
 
 
 def type_stores(untyped: DataFrame) -> DataFrame:
-    return with_columns_in_place(untyped, {"staff_numbers": to_smallint(F.col("staff_numbers"))})
+    return with_columns_in_place(untyped, {"staff_numbers": to_smallint(lenient_number(F.col("staff_numbers")))})
 
 
 def clean_stores(stores: DataFrame) -> DataFrame:

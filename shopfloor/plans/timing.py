@@ -27,12 +27,19 @@ def year_gap_totals(lines: DataFrame) -> DataFrame:
     """Per year text: lines, gaps and the total gap in microseconds.
 
     ``lines`` needs ``year`` and ``sale_instant``. Years occupy consecutive
-    stretches of the global order because the instant is built from the year.
+    stretches of the global order because the instant is built from the year,
+    unless several texts mean one year (``2014`` and ``2014 ``): their lines
+    interleave, and the gaps of single instants are added up instead.
     """
     per_year = lines.groupBy("year").agg(
         F.count(F.lit(1)).alias("lines"),
         F.min("sale_instant").alias("first_instant"),
         F.max("sale_instant").alias("last_instant"))
+    # One row for each year text that a date can have; a few numbers tell whether stretches overlap.
+    years = per_year.collect()
+    if len({row["first_instant"].year for row in years}) < len(years):
+        return _gap_totals_of_instants(lines)
+    per_year = lines.sparkSession.createDataFrame(years, per_year.schema)
     # One row per year, so ordering the years in a single partition is cheap.
     before = F.lag("last_instant").over(Window.orderBy("first_instant", "year"))
     with_prev = per_year.withColumn("prev_last", before)
@@ -43,6 +50,17 @@ def year_gap_totals(lines: DataFrame) -> DataFrame:
                        F.col("last_instant")).alias("gap_micros"))
 
 
+def _gap_totals_of_instants(lines: DataFrame) -> DataFrame:
+    """``year_gap_totals`` from each instant's own gap, which counts for the smallest of the instant's year texts."""
+    counts = lines.groupBy("year").agg(F.count(F.lit(1)).alias("lines"))
+    instants = lines.groupBy("sale_instant").agg(F.min("year").alias("year"))
+    gaps = previous_distinct(instants, "sale_instant", "before").groupBy("year").agg(
+        F.coalesce(F.sum(micros_between(F.col("before"), F.col("sale_instant"))), F.lit(0)).alias("gap_micros"),
+        F.count_if(F.col("before").isNull()).alias("firsts"))
+    return counts.join(gaps, "year", "left").fillna(0, ["gap_micros", "firsts"]).select(
+        "year", "lines", (F.col("lines") - F.col("firsts")).alias("gaps"), "gap_micros")
+
+
 def mean_gap_by_year(lines: DataFrame) -> DataFrame:
     """Per year: lines, gaps, exact mean gap in seconds and its whole hours."""
     totals = year_gap_totals(lines)

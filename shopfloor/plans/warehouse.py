@@ -111,7 +111,7 @@ def type_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 def null_violations(tables: dict[str, DataFrame]) -> DataFrame:
     parts = [integrity.null_violations_of(tables[name], name, [key])
-             for name, key in PRIMARY_KEYS.items()]
+             for name, key in PRIMARY_KEYS.items() if name in tables]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -129,13 +129,21 @@ def unmatched_sales_impact(tables: dict[str, DataFrame]) -> DataFrame:
     return integrity.unmatched_impact_of(tables["orders_table"], _links(tables))
 
 
-def all_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every violation in one table: check, table_name, column_name, rule, value, n_rows."""
+def row_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Broken types and missing keys, which show in single rows: the columns of ``all_violations``.
+
+    ``tables`` may be some of the star tables, with a dimension among them.
+    """
     types = type_violations(tables).select(
         F.lit("type").alias("check"), "table_name", "column_name", "rule", "value", "n_rows")
     nulls = null_violations(tables).select(
         F.lit("not_null").alias("check"), "table_name", "column_name", F.lit("not null").alias("rule"),
         F.lit(None).cast("string").alias("value"), "n_rows")
+    return types.unionByName(nulls)
+
+
+def key_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Repeated primary keys and unmatched foreign keys: the columns of ``all_violations``."""
     key_cols = F.create_map(*[x for name, key in PRIMARY_KEYS.items() for x in (F.lit(name), F.lit(key))])
     keys = primary_key_violations(tables).select(
         F.lit("primary_key").alias("check"), "table_name",
@@ -144,7 +152,12 @@ def all_violations(tables: dict[str, DataFrame]) -> DataFrame:
     foreign = foreign_key_violations(tables).select(
         F.lit("foreign_key").alias("check"), F.lit("orders_table").alias("table_name"), "column_name",
         F.lit("references").alias("rule"), F.col("key_value").alias("value"), "n_rows")
-    return types.unionByName(nulls).unionByName(keys).unionByName(foreign)
+    return keys.unionByName(foreign)
+
+
+def all_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every violation in one table: check, table_name, column_name, rule, value, n_rows."""
+    return row_violations(tables).unionByName(key_violations(tables))
 
 
 def fact_bucket_count(spark: SparkSession, staged_orders: DataFrame) -> int:
@@ -183,21 +196,25 @@ def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], target_dir:
             conformed[name] = write_table_once(conform(name, df), f"{target}/{name}")
         conformed[name].createOrReplaceTempView(name)
     violations = write_table_once(all_violations(staged), f"{target}/violations")
+    report = write_table_once(load_report(conformed, violations), f"{target}/load_report")
+    status = report.agg(F.sum("violations").alias("violations")).select(
+        F.when(F.col("violations") > 0, F.lit("failed")).otherwise(F.lit("succeeded")).alias("status"),
+        "violations")
+    write_table_once(status, f"{target}/load_status")
+    report.createOrReplaceTempView("load_report")
+    return report
+
+
+def load_report(conformed: dict[str, DataFrame], violations: DataFrame) -> DataFrame:
+    """(table_name, rows_written, violations) for each table of the star schema."""
     per_table = violations.groupBy("table_name").agg(F.sum("n_rows").alias("violations"))
     counts = reduce(DataFrame.unionByName, [
         df.agg(F.count(F.lit(1)).alias("rows_written")).select(
             F.lit(name).alias("table_name"), "rows_written")
         for name, df in conformed.items()])
-    report = counts.join(per_table, "table_name", "left").select(
+    return counts.join(per_table, "table_name", "left").select(
         "table_name", "rows_written",
         F.coalesce(F.col("violations"), F.lit(0)).cast("long").alias("violations"))
-    report = write_table_once(report, f"{target}/load_report")
-    status = report.agg(F.sum("violations").alias("violations")).select(
-        F.when(F.col("violations") > 0, F.lit("failed")).otherwise(F.lit("succeeded")).alias("status"),
-        "violations")
-    write_table_once(status, f"{target}/load_status")
-    report.createOrReplaceTempView("load_report")
-    return report
 
 
 def _date_keyed(spark: SparkSession, table: str) -> DataFrame:

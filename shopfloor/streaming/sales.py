@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.plans.cleaning import clean_orders
-from shopfloor.plans.star import instant_dim, product_dim, revenue, store_dim, with_date_key
+from shopfloor.plans.star import product_dim, revenue, store_dim, with_date_key
 from shopfloor.sources.store_api import STORE_FIELDS, decode_store_body, successful_responses
 from shopfloor.streaming.tables import SnapshotTable, run_until_caught_up
 
@@ -36,11 +36,11 @@ def daily_revenue_totals(order_stream: DataFrame, products: DataFrame, instants:
     """Streaming lines, units and exact revenue per calendar day of the sale instant.
 
     The instant table is as large as the sale lines, so each micro-batch
-    joins it by a shuffle on the date key; the product catalogue is small and
+    joins it by a shuffle on the date key, to every instant of its key; the product catalogue is small and
     broadcast by Spark when its size allows.
     """
     p = product_dim(products).select("product_code", "product_price")
-    d = instant_dim(instants)
+    d = with_date_key(instants).select("date_key", "sale_instant")
     lines = with_date_key(clean_orders(order_stream)).join(d, "date_key").join(p, "product_code")
     daily = lines.groupBy(F.to_date("sale_instant").alias("sale_date")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("product_quantity").alias("units"),

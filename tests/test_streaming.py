@@ -68,7 +68,7 @@ def test_stream_store_snapshots_equal_latest_wins_merge(spark, scratch, data_dir
 
 def test_stream_daily_revenue_counts_late_lines(spark, scratch, data_dir):
     from shopfloor.plans.cleaning import clean_date_times, clean_products, enrich_products
-    from shopfloor.plans.star import instant_dim, with_date_key, product_dim, revenue, sale_instants
+    from shopfloor.plans.star import with_date_key, product_dim, revenue, sale_instants
 
     source = f"{data_dir}/sf0.001"
     orders = read_table(spark, source, "orders_table")
@@ -83,7 +83,7 @@ def test_stream_daily_revenue_counts_late_lines(spark, scratch, data_dir):
     _land(orders.where(F.col("index") < 600), landing, 2, "orders")
     sales.run_daily_revenue(file_stream(spark, folder, "*.parquet", 1), products, instants, table, checkpoint)
     got = sales.read_daily_revenue(spark, table)
-    lines = (with_date_key(clean_orders(orders)).join(instant_dim(instants), "date_key")
+    lines = (with_date_key(clean_orders(orders)).join(with_date_key(instants).select("date_key", "sale_instant"), "date_key")
              .join(product_dim(products).select("product_code", "product_price"), "product_code"))
     want = lines.groupBy(F.to_date("sale_instant").alias("sale_date")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("product_quantity").alias("units"),
