@@ -18,11 +18,13 @@ from shopfloor.functions.labels import availability_flag, sales_channel
 from shopfloor.functions.phone import normalize_phone, repair_country_code
 from shopfloor.functions.uuids import canonical_uuid, is_uuid
 from shopfloor.operators.sequence import dense_renumber
-from shopfloor.plans import analytics, cleaning, estimates, reports, star, timing, warehouse
+from shopfloor.plans import analytics, card_alerts, cleaning, cube, customers, estimates, forecast, quarantine, reports
+from shopfloor.plans import star, timing, warehouse
 from shopfloor.streaming import orders_load, sales
 from shopfloor.streaming import tables as stream_tables
 from shopfloor.sources.card_pages import assemble_card_table as assemble_cards
 from shopfloor.sources.store_api import parse_store_responses as parse_responses
+from shopfloor.sources.store_api import store_history as history_of_stores
 from shopfloor.sources.store_api import store_versions as versions_of_stores
 from shopfloor.sources.tables import read_table, table_path
 from shopfloor.sources import sinks
@@ -175,6 +177,19 @@ def store_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     return versions_of_stores(read_table(spark, source_dir, "store_responses"))
 
 
+def store_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each store's record, as a written history table."""
+    return _written(spark, history_of_stores(read_table(spark, source_dir, "store_responses")), "store_history")
+
+
+def rejected_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The source rows that cleaning drops and the values that made it drop them, as a written table."""
+    rejected = quarantine.rejected_source_rows(
+        _users(spark, source_dir), _cards(spark, source_dir), _raw_stores(spark, source_dir),
+        read_table(spark, source_dir, "product_records"), read_table(spark, source_dir, "date_details"))
+    return _written(spark, rejected, "rejected_source_rows")
+
+
 # --- cleaning pipelines --------------------------------------------------------
 
 def clean_users(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -295,6 +310,12 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
                                      fact_buckets=None)
 
 
+def warehouse_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the warehouse and run the nine business reports on its written tables, as one table."""
+    build_warehouse(spark, source_dir)
+    return warehouse.reports_in_one_table(warehouse.business_reports(spark))
+
+
 def write_table_once(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the clean customers as a new table, then show that a second write is refused."""
     target = sess.fresh_dir(spark, "dim_users")
@@ -376,11 +397,13 @@ def customer_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.customer_revenue(_star_lines(spark, source_dir))
 
 
+def _card_lines(spark, source_dir):
+    return star.sales_star_lines(_orders(spark, source_dir), _report_stores(spark, source_dir),
+                                 _enriched(spark, source_dir), _instants(spark, source_dir), extra=("card_number",))
+
+
 def card_provider_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    star_lines = star.sales_star_lines(_orders(spark, source_dir), _report_stores(spark, source_dir),
-                                       _enriched(spark, source_dir), _instants(spark, source_dir),
-                                       extra=("card_number",))
-    return analytics.card_provider_sales(star_lines, cleaning.clean_cards(_cards(spark, source_dir)))
+    return analytics.card_provider_sales(_card_lines(spark, source_dir), cleaning.clean_cards(_cards(spark, source_dir)))
 
 
 def sales_by_time_period(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -400,6 +423,29 @@ def monthly_revenue_running_total(spark: SparkSession, source_dir: str) -> DataF
     return analytics.monthly_revenue_running_total(_star_lines(spark, source_dir))
 
 
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales totals and buyers for all combinations of country, store type, category and year, as a written table."""
+    base = _written(spark, cube.cube_base(_star_lines(spark, source_dir)), "sales_cube_base")
+    return _written(spark, cube.sales_cube(base), "sales_cube")
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every buying customer's scores for recency, frequency and revenue."""
+    totals = customers.customer_totals(_star_lines(spark, source_dir))
+    return customers.score_customers(_written(spark, totals, "customer_totals"))
+
+
+def card_travel_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shop sales whose card was used in another country at most two hours before."""
+    return card_alerts.card_travel_alerts(_card_lines(spark, source_dir))
+
+
+def store_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each store's revenue in the last 12 full months, with the forecast made before them."""
+    monthly = forecast.monthly_revenue(_star_lines(spark, source_dir))
+    return forecast.store_revenue_forecast(_written(spark, monthly, "store_months"))
+
+
 # --- estimates and customer linkage ---------------------------------------------
 
 def approx_distinct_buyers_per_store(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -112,3 +112,26 @@ def repeat_rows(df: DataFrame, count_col: str, chunk: int = REPEAT_CHUNK, positi
     return (pieces.repartition(*cols, "_piece")
             .select(*cols, "_piece", F.explode(F.sequence(F.lit(0), (size - 1).cast("int"))).alias("_rep"))
             .select(*cols, *([(F.col("_piece") * chunk + F.col("_rep")).alias(position)] if position else [])))
+
+
+def share_bounds(df: DataFrame, value_col: str, parts: int) -> list:
+    """The values at which a row's share of strictly smaller rows reaches 1/parts, 2/parts and so on, exactly.
+
+    A share that no value reaches has no bound. Values may be numbers or zone-less timestamps, not null. Equal values
+    are counted first; their running totals come from buckets of the value, with one row for each bucket on top.
+    """
+    rows = df.count()
+    value = F.col(value_col)
+    is_time = df.schema[value_col].dataType.typeName() == "timestamp_ntz"
+    number = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), value) if is_time else value
+    counts = df.groupBy(value.alias("_value"), number.cast("double").alias("_number")).agg(F.count(F.lit(1)).alias("_n"))
+    keyed = quantile_bucket(counts, "_number", max(2, math.ceil(rows / ROWS_PER_BUCKET)), rows)
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = keyed.groupBy("_bucket").agg(F.sum("_n").alias("_rows")).select(
+        "_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_bucket").orderBy("_value").rowsBetween(Window.unboundedPreceding, -1)
+    smaller = F.col("_offset") + F.coalesce(F.sum("_n").over(within), F.lit(0))
+    ranked = keyed.join(F.broadcast(offsets), "_bucket").select("_value", smaller.alias("_smaller"))
+    bounds = ranked.agg(*[F.min(F.when(F.col("_smaller") * parts >= part * rows, F.col("_value"))).alias(str(part))
+                          for part in range(1, parts)]).first()
+    return [bound for bound in bounds if bound is not None]

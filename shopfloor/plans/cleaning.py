@@ -7,7 +7,7 @@ shuffles (see ``operators.sequence.dense_renumber``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.dates import PRODUCT_DATE_FORMATS, parse_dates, parse_expiry, parse_mixed_date, parse_time
@@ -46,16 +46,20 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
 
 # --- customers -------------------------------------------------------------
 
-def served_users(users: DataFrame) -> DataFrame:
-    """Customers after date parsing, country repair and phone normalisation, served countries only."""
+def user_values() -> dict[str, Column]:
+    """The columns of the customers that cleaning changes."""
     country = repair_country_code(F.col("country_code"))
-    typed = with_columns_in_place(users, {
+    return {
         "date_of_birth": parse_mixed_date(F.col("date_of_birth")),
         "join_date": parse_mixed_date(F.col("join_date")),
         "country_code": country,
         "phone_number": normalize_phone(F.col("phone_number"), country),
-    })
-    return typed.where(F.col("country_code").isin(*SERVED_COUNTRIES))
+    }
+
+
+def served_users(users: DataFrame) -> DataFrame:
+    """Customers after date parsing, country repair and phone normalisation, served countries only."""
+    return with_columns_in_place(users, user_values()).where(F.col("country_code").isin(*SERVED_COUNTRIES))
 
 
 def complete_users(users: DataFrame) -> DataFrame:
@@ -77,15 +81,19 @@ def renumber_users(complete: DataFrame) -> DataFrame:
 
 # --- cards -----------------------------------------------------------------
 
+def card_values() -> dict[str, Column]:
+    """The columns of the clean cards."""
+    return {
+        "card_number": first_digit_run(F.col("card_number")),
+        "expiry_date": parse_expiry(F.col("expiry_date")),
+        "card_provider": F.col("card_provider"),
+        "date_payment_confirmed": parse_mixed_date(F.col("date_payment_confirmed")),
+    }
+
+
 def clean_cards(cards: DataFrame) -> DataFrame:
     """Clean cards from the assembled card table; incomplete rows dropped, repeats kept."""
-    typed = cards.select(
-        first_digit_run(F.col("card_number")).alias("card_number"),
-        parse_expiry(F.col("expiry_date")).alias("expiry_date"),
-        F.col("card_provider"),
-        parse_mixed_date(F.col("date_payment_confirmed")).alias("date_payment_confirmed"),
-    )
-    return drop_incomplete(typed)
+    return drop_incomplete(cards.select(*[value.alias(name) for name, value in card_values().items()]))
 
 
 # --- stores ----------------------------------------------------------------

@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.numbers import lenient_number
@@ -217,6 +217,28 @@ def load_report(conformed: dict[str, DataFrame], violations: DataFrame) -> DataF
         F.coalesce(F.col("violations"), F.lit(0)).cast("long").alias("violations"))
 
 
+REPORT_COLUMNS = {
+    "country_code": "string", "locality": "string", "store_type": "string", "location": "string", "month": "double",
+    "year": "string", "total_no_stores": "bigint", "numbers_of_sales": "bigint", "product_quantity_count": "bigint",
+    "total_sales": "double", "percentage_total": "double", "total_staff_numbers": "bigint", "actual_time_taken": "string"}
+
+
+def reports_in_one_table(reports_by_name: dict[str, DataFrame]) -> DataFrame:
+    """All rows of the business reports: the report's name, the row's position in it, and every column by its name.
+
+    Columns that a report lacks are null, and so is the position where a report has no order.
+    """
+    parts = []
+    for name, report in reports_by_name.items():
+        report = report.withColumnRenamed("country", "country_code")
+        # A report has a few rows, already in order, and this id rises along them.
+        order = Window.orderBy(F.monotonically_increasing_id())
+        position = F.lit(None).cast("long") if name == "stores_by_country" else F.row_number().over(order).cast("long")
+        parts.append(report.select(F.lit(name).alias("report"), position.alias("position"), *[
+            (F.col(c) if c in report.columns else F.lit(None)).cast(t).alias(c) for c, t in REPORT_COLUMNS.items()]))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _date_keyed(spark: SparkSession, table: str) -> DataFrame:
     """A warehouse table with its date_uuid, lower-cased when it was loaded, as the key of date joins."""
     return spark.table(table).withColumn("date_key", F.col("date_uuid"))

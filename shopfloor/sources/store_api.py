@@ -8,7 +8,7 @@ replaces an older answer and failed attempts never reach the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Fields of a successful store answer, in the order the API sends them.
@@ -49,6 +49,30 @@ def parse_store_responses(responses: DataFrame) -> DataFrame:
     return latest.select("store_id", decode_store_body(F.col("body")))
 
 
+def store_history(responses: DataFrame) -> DataFrame:
+    """Every version of each store's record with the time span in which it held.
+
+    A successful answer starts a version if any field differs from the answer before it. Of differing answers at one
+    instant, the order of their fields decides which comes first. Answers are compared within calendar days, and a
+    day's first answer with the last one of the store's day before, so a store fetched very often is spread over its
+    days.
+    """
+    record = F.struct(*[F.col(name) for name in STORE_FIELDS])
+    answers = (successful_responses(responses).select("store_id", "fetched_at", "body").distinct()
+               .select("store_id", "fetched_at", decode_store_body(F.col("body")))
+               .select("store_id", "fetched_at", F.to_date("fetched_at").alias("day"), record.alias("record")))
+    in_day = Window.partitionBy("store_id", "day").orderBy("fetched_at", "record")
+    last = answers.groupBy("store_id", "day").agg(F.max(F.struct("fetched_at", "record")).alias("last"))
+    carried = last.select("store_id", "day", F.lag("last.record").over(
+        Window.partitionBy("store_id").orderBy("day")).alias("carried"))
+    before = answers.withColumn("before", F.lag("record").over(in_day)).join(carried, ["store_id", "day"])
+    changes = before.where(~F.coalesce("before", "carried").eqNullSafe(F.col("record")))
+    versions = Window.partitionBy("store_id").orderBy("fetched_at", "record")
+    return changes.select(
+        "store_id", F.row_number().over(versions).cast("long").alias("version"), F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(versions).alias("valid_to"), "record.*")
+
+
 def store_versions(responses: DataFrame) -> DataFrame:
     """Stores whose successful answers changed between fetches, with the fetch span."""
     ok = successful_responses(responses)
