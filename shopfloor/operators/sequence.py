@@ -21,6 +21,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopfloor.session import fresh_dir
+
 ROWS_PER_BUCKET = 1_000_000
 SAMPLE_PER_BUCKET = 200
 REPEAT_CHUNK = 1 << 16
@@ -57,10 +59,15 @@ def dense_renumber(df: DataFrame, order_col: str, out_col: str,
     and running offset and is broadcast; within a bucket a partitioned
     ``row_number`` finishes the numbering. The order column must not be null.
 
-    Building the plan counts the rows and takes the buckets' bounds from a
-    sample. There are two buckets at least, so every size has the same plan: a
+    The rows are written to the shared work folder first, so that what made them
+    runs once; counting them, sampling the buckets' bounds and numbering read the
+    written table. There are two buckets at least, so every size has the same plan: a
     hash join on the bucket and a window partitioned by it.
     """
+    spark = df.sparkSession
+    written = fresh_dir(spark, "numbering")
+    df.write.parquet(written)
+    df = spark.read.parquet(written)
     rows = df.count()
     keyed = quantile_bucket(df, order_col, max(2, buckets or math.ceil(rows / ROWS_PER_BUCKET)), rows)
     counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
