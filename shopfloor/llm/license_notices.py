@@ -23,6 +23,7 @@ option) any later version."""
 _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""
 
+RESERVED = "proprietary"
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -40,7 +41,7 @@ NOTICES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("proprietary", "All rights reserved."),
+    (RESERVED, "All rights reserved."),
     ("BSD-3-Clause", f"{_BSD_GRANT} {_BSD_NAMES}"),
     ("BSD-4-Clause", f"{_BSD_GRANT} {_BSD_ADVERTISING} {_BSD_NAMES}"),
     ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),

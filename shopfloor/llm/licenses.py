@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shopfloor.llm.license_notices import CLAUSES, TELLING
+from shopfloor.llm.license_notices import CLAUSES, RESERVED, TELLING
 from shopfloor.llm.text_arrays import flat_map_texts, plain_words, window_hashes
 
 RUN = 3
@@ -62,13 +62,16 @@ def word_hashes(text: str) -> np.ndarray:
     return plain_words(data, np.array([0, data.size]))[0]
 
 
-def scan_licenses(documents: DataFrame, notices: list[tuple[str, str]], least_coverage: float = 0.8) -> DataFrame:
+def scan_licenses(documents: DataFrame, notices: list[tuple[str, str]], least_coverage: float = 0.8,
+                  reservation: str = RESERVED) -> DataFrame:
     """A row for each place where a document (doc_id, text) holds a notice.
 
     ``coverage`` is the share of the notice's words found in order, at least ``least_coverage``; words and bytes
     are counted from the text's start, the last word included, the end byte not. Case and punctuation do not
     count. Notices of under ten words must be there in full, as one word may name the license; they need three.
     Version numbers and words that tell a license from its siblings must match.
+    Notices named ``reservation`` only reserve rights, as the copyright lines of free software do, too; they count
+    in texts without any other notice.
     Of overlapping places only the one with most matching words is reported. Null and empty texts have none; repeated rows are reported each.
     """
     names = [name for name, _ in notices]
@@ -102,7 +105,8 @@ def scan_licenses(documents: DataFrame, notices: list[tuple[str, str]], least_co
         for matches, number, first, end in sorted(found, reverse=True):
             if not any(first <= k[3] and k[2] <= end for k in kept):
                 kept.append((matches, -number, first, end))
-        return sorted(kept, key=lambda k: (k[2], k[1]))
+        granted = [k for k in kept if names[k[1]] != reservation]
+        return sorted(granted or kept, key=lambda k: (k[2], k[1]))
 
     def measure(data: np.ndarray, offsets: np.ndarray) -> list:
         words, starts, ends, word_offsets = plain_words(data, offsets)

@@ -22,7 +22,16 @@ def test_every_landed_notice_line_is_found(spark, data_dir):
     found = {(r.doc_id, r.license) for r in licenses.scan_licenses(documents, NOTICES).collect()}
     short = [(name, text) for name, text in NOTICES if len(text) < 80]
     expected = {(r.doc_id, name) for r in documents.collect() for name, text in short if text in r.text}
-    assert expected and found == expected
+    granted = {doc_id for doc_id, name in expected if name != "proprietary"}
+    assert expected and found == {(doc_id, name) for doc_id, name in expected if name != "proprietary" or doc_id not in granted}
+
+
+def test_reserved_rights_do_not_make_free_software_proprietary(spark):
+    grants = [(name, text) for name, text in NOTICES if len(text) > 300 and name in ("MIT", "BSD-2-Clause", "BSD-3-Clause")]
+    rows = [(i, f"Copyright (c) 2020 The Authors. All rights reserved.\n\n{text}") for i, (_, text) in enumerate(grants)]
+    rows.append((99, "Copyright (c) 2020 The Authors. All rights reserved."))
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string"), NOTICES).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(i, name) for i, (name, _) in enumerate(grants)} | {(99, "proprietary")}
 
 
 def test_odd_rows(odd_documents, no_documents):
