@@ -18,8 +18,8 @@ from shopfloor.functions.labels import availability_flag, sales_channel
 from shopfloor.functions.phone import normalize_phone, repair_country_code
 from shopfloor.functions.uuids import canonical_uuid, is_uuid
 from shopfloor.operators.sequence import dense_renumber
-from shopfloor.plans import analytics, card_alerts, cleaning, cube, customers, estimates, forecast, quarantine, reports
-from shopfloor.plans import star, timing, warehouse
+from shopfloor.plans import analytics, card_alerts, cleaning, cube, customers, estimates, forecast, profiling
+from shopfloor.plans import quarantine, reports, star, timing, warehouse
 from shopfloor.streaming import orders_load, sales
 from shopfloor.streaming import tables as stream_tables
 from shopfloor.sources.card_pages import assemble_card_table as assemble_cards
@@ -190,6 +190,14 @@ def rejected_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return _written(spark, rejected, "rejected_source_rows")
 
 
+def profile_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A profile of every text column of the six raw sources."""
+    sources = {name: read_table(spark, source_dir, name)
+               for name in ("legacy_users", "product_records", "date_details", "orders_table")}
+    return profiling.profile_sources(
+        {**sources, "card_pages": _cards(spark, source_dir), "store_responses": _raw_stores(spark, source_dir)})
+
+
 # --- cleaning pipelines --------------------------------------------------------
 
 def clean_users(spark: SparkSession, source_dir: str) -> DataFrame:
