@@ -16,7 +16,7 @@ re-expands repeated instants; it is the cross-check of the shortcut.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.durations import MICROS_PER_SECOND, format_duration, micros_between
@@ -35,14 +35,13 @@ def year_gap_totals(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.min("sale_instant").alias("first_instant"),
         F.max("sale_instant").alias("last_instant"))
-    # One row for each year text that a date can have; a few numbers tell whether stretches overlap.
-    years = per_year.collect()
+    # One row for each year text that a date can have: few enough to put in order here.
+    years = sorted(per_year.collect(), key=lambda row: row["first_instant"])
     if len({row["first_instant"].year for row in years}) < len(years):
         return _gap_totals_of_instants(lines)
-    per_year = lines.sparkSession.createDataFrame(years, per_year.schema)
-    # One row per year, so ordering the years in a single partition is cheap.
-    before = F.lag("last_instant").over(Window.orderBy("first_instant", "year"))
-    with_prev = per_year.withColumn("prev_last", before)
+    before = [None, *(row["last_instant"] for row in years[:-1])]
+    with_prev = lines.sparkSession.createDataFrame(
+        [(*row, last) for row, last in zip(years, before)], per_year.withColumn("prev_last", F.col("last_instant")).schema)
     return with_prev.select(
         "year", "lines",
         F.when(F.col("prev_last").isNull(), F.col("lines") - 1).otherwise(F.col("lines")).alias("gaps"),
