@@ -18,8 +18,8 @@ from shopfloor.functions.labels import availability_flag, sales_channel
 from shopfloor.functions.phone import normalize_phone, repair_country_code
 from shopfloor.functions.uuids import canonical_uuid, is_uuid
 from shopfloor.operators.sequence import dense_renumber
-from shopfloor.plans import analytics, card_alerts, cleaning, cube, customers, estimates, forecast, profiling
-from shopfloor.plans import quarantine, reports, star, timing, warehouse
+from shopfloor.plans import analytics, baskets, card_alerts, cleaning, cube, customers, estimates, forecast, neighbours
+from shopfloor.plans import profiling, quarantine, reports, star, timing, warehouse
 from shopfloor.streaming import orders_load, sales
 from shopfloor.streaming import tables as stream_tables
 from shopfloor.sources.card_pages import assemble_card_table as assemble_cards
@@ -454,6 +454,18 @@ def store_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.store_revenue_forecast(_written(spark, monthly, "store_months"))
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each product, the five others that its buyers typically buy as well."""
+    bought = _written(spark, baskets.bought_products(_star_lines(spark, source_dir)), "bought_products")
+    return baskets.products_bought_together(bought, _written(spark, baskets.product_buyers(bought), "product_buyers"))
+
+
+def neighbouring_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each shop, its nearest sister shop and the sales of those at most 250 km away."""
+    shops = neighbours.shop_revenue(_star_lines(spark, source_dir), _report_stores(spark, source_dir))
+    return neighbours.neighbouring_stores(_written(spark, shops, "shop_revenue"))
+
+
 # --- estimates and customer linkage ---------------------------------------------
 
 def approx_distinct_buyers_per_store(spark: SparkSession, source_dir: str) -> DataFrame:
