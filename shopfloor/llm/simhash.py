@@ -5,7 +5,8 @@ of their eight bytes. Every set of four byte positions holds one of twenty
 sets of three positions (a Turan design), so listing each fingerprint under
 its bytes at those twenty sets brings every such pair together somewhere.
 Within a list, pairs are first held to the guaranteed number of equal bytes and
-then to the bit distance.
+then to the bit distance. Long lists are first split by a further byte, which
+such pairs have in common as well.
 
 Equal fingerprints are merged before the index is built. A list yields a
 spanning forest of its links, never all its pairs, so a group of n copies gives
@@ -26,6 +27,7 @@ from shopfloor.llm.text_arrays import SPACES, map_texts, owners, word_spans
 from shopfloor.operators.components import connected_components
 
 MAX_BITS = 4
+SHORT_LIST = 512
 
 
 def fingerprints(documents: DataFrame, shingle: int = 4) -> DataFrame:
@@ -92,6 +94,25 @@ def spanning_links(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.nd
     return (np.concatenate(left), np.concatenate(right)) if left else (rest, rest)
 
 
+def links_in_list(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """``spanning_links``, where long lists are split by each byte that varies while such a byte must be equal too.
+
+    Links of different parts may join the same fingerprints again.
+    """
+    bytes_of = prints.view(np.uint8).reshape(-1, 8)
+    varied = np.flatnonzero((bytes_of != bytes_of[:1]).any(axis=0))
+    if prints.size <= SHORT_LIST or 8 - varied.size >= 8 - max_bits:
+        return spanning_links(prints, max_bits)
+    left, right = [], []
+    for position in varied:
+        order = np.argsort(bytes_of[:, position], kind="stable")
+        for part in np.split(order, np.flatnonzero(np.diff(bytes_of[order, position])) + 1):
+            a, b = links_in_list(prints[part], max_bits)
+            left.append(part[a])
+            right.append(part[b])
+    return np.concatenate(left), np.concatenate(right)
+
+
 def _linked_lists(max_bits: int):
     """A task function over rows (key, fingerprint, doc) sorted by key: the links within each key's list."""
 
@@ -112,7 +133,7 @@ def _linked_lists(max_bits: int):
         sizes = np.diff(edges)
         for i in np.flatnonzero(sizes > 1):
             rows = table[edges[i]:edges[i + 1]]
-            a, b = spanning_links(np.ascontiguousarray(rows[:, 1]).view(np.uint64), max_bits)
+            a, b = links_in_list(np.ascontiguousarray(rows[:, 1]).view(np.uint64), max_bits)
             found.append(np.column_stack([rows[a, 2], rows[b, 2]]))
         return pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(found).T], names=["a", "b"])
 

@@ -2,6 +2,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pytest
 import xxhash
 
 from shopfloor.llm import simhash
@@ -67,6 +68,26 @@ def test_links_within_a_list_connect_what_brute_force_connects():
     assert label == list(slow_components([(i, int(p)) for i, p in enumerate(prints)]).values())
 
 
+@pytest.mark.parametrize("max_bits", [2, 4])
+def test_split_lists_connect_the_same_fingerprints(monkeypatch, max_bits):
+    """Fingerprints that share three bytes, as in a list of the index, some of them a few bits apart."""
+    draw = np.random.default_rng(7)
+    prints = draw.integers(0, 2**40, 300, dtype=np.uint64)[draw.integers(0, 300, 500)]
+    for _ in range(3):
+        prints = prints ^ (np.uint64(1) << draw.integers(0, 40, prints.size, dtype=np.uint64))
+    monkeypatch.setattr(simhash, "SHORT_LIST", 4)
+
+    def groups(a, b):
+        label = list(range(prints.size))
+        for i, j in zip(a, b, strict=True):
+            old, new = max(label[i], label[j]), min(label[i], label[j])
+            label = [new if x == old else x for x in label]
+        return label
+
+    found = groups(*simhash.links_in_list(prints, max_bits))
+    assert found == groups(*simhash.spanning_links(prints, max_bits)) and 50 < len(set(found)) < 490
+
+
 def test_odd_rows_and_empty_table(odd_documents, no_documents):
     found = simhash.near_duplicates(odd_documents).collect()
     assert len(found) == odd_documents.count()
