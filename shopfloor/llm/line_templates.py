@@ -9,6 +9,7 @@ near-duplicates count as one document there, so copies do not lose their text.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,7 @@ from shopfloor.llm.text_arrays import (
 from shopfloor.llm.simhash import near_duplicates
 
 LEADING_WORDS = 3
+LINES_AT_ONCE = 1 << 16
 DIGITS = np.isin(np.arange(256), list(b"0123456789"))
 WILDCARD = np.uint64(1)
 
@@ -59,19 +61,44 @@ def tree_lines(documents: DataFrame, with_words: bool) -> DataFrame:
     return flat_map_texts(documents, "number bigint, leaf bigint, line bigint" + ", words binary" * with_words, measure)
 
 
+def lines_sharing_parts(tail: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lines listed by the words of each of ``parts`` neighbouring parts of their words.
+
+    Gives each line's lists (a column for each part), the lines of all lists in turn, and where each list starts.
+    """
+    places = np.linspace(0, tail.shape[1], parts, endpoint=False).astype(np.int64)
+    factors = np.cumprod(np.full(tail.shape[1], 0x9E3779B97F4A7C15, np.uint64))
+    blocks = np.split(tail, range(LINES_AT_ONCE, len(tail), LINES_AT_ONCE))
+    keys = np.concatenate([np.add.reduceat((block + np.uint64(1)) * factors, places, axis=1) for block in blocks])
+    _, lists, sizes = np.unique(keys, return_inverse=True, return_counts=True)
+    lines = np.argsort(lists.ravel(), kind="stable") // parts
+    return lists.reshape(keys.shape), lines, np.concatenate([[0], np.cumsum(sizes)])
+
+
 def templates_in_leaf(words: np.ndarray, documents: np.ndarray, least: int, likeness: float) -> np.ndarray:
     """The row that each line's template formed around, or -1 if its lines' documents add up to under ``least``.
 
     ``words`` has a row for each distinct line, the most frequent first. Each template forms around the most
     frequent line left and takes those that agree in a share ``likeness`` of the words behind the leading ones.
+
+    Lines that may differ in d words agree in one of d + 1 parts at least, so each line is compared only with those
+    that share a part with it.
     """
-    template, left = np.full(len(words), -1), np.arange(len(words))
     tail = words[:, LEADING_WORDS:]
-    while left.size and documents[left].sum() >= least:
-        alike = (tail[left] == tail[left[0]]).sum(axis=1) >= likeness * tail.shape[1]
-        if documents[left[alike]].sum() >= least:
-            template[left[alike]] = left[0]
-        left = left[~alike]
+    width = tail.shape[1]
+    differing = width - math.ceil(likeness * width)
+    if differing == width:
+        return np.full(len(words), 0 if documents.sum() >= least else -1)
+    template = np.where(documents >= least, np.arange(len(words)), -1)
+    lists, lines, starts = lines_sharing_parts(tail, differing + 1)
+    left = (np.diff(starts)[lists] > 1).any(axis=1)  # all others are like no other line
+    for row in np.flatnonzero(left):
+        if left[row]:
+            near = np.concatenate([lines[starts[i]:starts[i + 1]] for i in lists[row]])
+            near = np.unique(near[left[near]])
+            alike = near[(tail[near] == tail[row]).sum(axis=1) >= likeness * width]
+            template[alike] = row if documents[alike].sum() >= least else -1
+            left[alike] = False
     return template
 
 

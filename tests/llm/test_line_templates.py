@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import Row
 
 from shopfloor.llm import line_templates
@@ -54,3 +56,21 @@ def test_like_lines_of_one_document_stay(spark):
     table = spark.createDataFrame([(1, text), (2, prose[:900])], "doc_id bigint, text string")
     found = {r.doc_id: (r.text, r.dropped_lines) for r in line_templates.drop_recurring_lines(table).collect()}
     assert found == {1: (text, 0), 2: (prose[:900], 0)}
+
+
+@pytest.mark.parametrize("width, likeness", [(1, 0.6), (3, 0.6), (4, 0.6), (5, 0.6), (8, 0.6), (13, 0.6), (13, 0.9), (9, 1.0)])
+def test_templates_equal_comparing_all_lines(width, likeness):
+    """Made-up lines of few words, each compared with all lines left."""
+    draw = np.random.default_rng(width)
+    words = draw.integers(0, 5, (12, width), dtype=np.uint16)[draw.integers(0, 12, 400)]
+    words = np.unique(np.where(draw.random(words.shape) < 0.3, draw.integers(0, 400, words.shape), words).astype(np.uint16), axis=0)
+    documents = np.sort(draw.integers(1, 6, len(words)))[::-1]
+    expected, left = [-1] * len(words), list(range(len(words)))
+    while left:
+        own = words[left[0], line_templates.LEADING_WORDS:]
+        alike = [i for i in left if sum(words[i, line_templates.LEADING_WORDS:] == own) >= likeness * len(own)]
+        for i in alike:
+            expected[i] = left[0] if sum(documents[alike]) >= 7 else -1
+        left = [i for i in left if i not in alike]
+    assert line_templates.templates_in_leaf(words, documents, 7, likeness).tolist() == expected
+    assert max(expected) >= 0 or likeness == 1
