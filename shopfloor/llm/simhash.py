@@ -30,6 +30,21 @@ MAX_BITS = 4
 SHORT_LIST = 512
 
 
+def ones_by_bit(hashes: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """How many hashes of each text have each of the 64 bits set; a text's hashes run from its head to the next.
+
+    The same bit of all eight bytes is added up at once, in runs of at most 255 hashes, so that no byte overflows.
+    """
+    runs = -(-np.diff(np.append(heads, hashes.size)) // 255)
+    first = np.cumsum(runs) - runs
+    starts = np.repeat(heads - 255 * first, runs) + 255 * np.arange(runs.sum())
+    ones = np.empty((heads.size, 8, 8), np.int32)
+    for bit in range(8):
+        sums = np.add.reduceat(hashes >> np.uint64(bit) & np.uint64(0x0101010101010101), starts)
+        ones[:, :, bit] = np.add.reduceat(sums.view(np.uint8).reshape(-1, 8), first, axis=0, dtype=np.int32)
+    return ones.reshape(-1, 64)
+
+
 def fingerprints(documents: DataFrame, shingle: int = 4) -> DataFrame:
     """doc_id and the SimHash ``fingerprint`` (a long) of every text, over its shingles of lower-cased words.
 
@@ -54,8 +69,7 @@ def fingerprints(documents: DataFrame, shingle: int = 4) -> DataFrame:
         if first.size:
             filled = np.flatnonzero(counts)
             heads = np.searchsorted(text[first], filled)
-            bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-            ones = np.add.reduceat(bits, heads, axis=0, dtype=np.int32)
+            ones = ones_by_bit(hashes, heads)
             total = np.diff(np.append(heads, first.size))
             found[filled] = np.packbits(2 * ones > total[:, None], axis=1, bitorder="little").view(np.uint64).ravel()
         return [found.view(np.int64)]

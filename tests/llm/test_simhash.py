@@ -39,6 +39,14 @@ def test_fingerprints_equal_the_plain_definition(odd_documents):
     assert got == {(r.doc_id, slow_fingerprint(r.text)) for r in odd_documents.collect()}
 
 
+@pytest.mark.parametrize("sizes", [[1], [255, 256, 1, 254], [5, 2000, 510, 511]])
+def test_ones_are_counted_by_bit(sizes):
+    hashes = np.random.default_rng(1).integers(0, 2**64, sum(sizes), dtype=np.uint64) | np.uint64(1 << 63 | 1)
+    heads = np.cumsum(sizes) - sizes
+    expected = [[sum(int(h) >> bit & 1 for h in hashes[i:i + n]) for bit in range(64)] for i, n in zip(heads, sizes, strict=True)]
+    assert simhash.ones_by_bit(hashes, heads).tolist() == expected
+
+
 def test_components_equal_brute_force(spark):
     draw = np.random.default_rng(5)
     base = " ".join(f"w{i}" for i in range(400)).split()
