@@ -125,20 +125,21 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
-def _powers(base: np.uint64, count: int) -> np.ndarray:
-    """The first ``count`` powers of ``base`` from the first on, modulo 2**64."""
+def _power_tables(base: np.uint64, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two tables whose products, far[i // 1024] * near[i % 1024], are ``base`` to the power i + 1 modulo 2**64."""
     near = np.multiply.accumulate(np.full(1024, base))
-    far = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(count // 1024, near[-1])]))
-    return np.multiply.outer(far, near).ravel()[:count]
+    return near, np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(count // 1024, near[-1])]))
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of byte spans; equal bytes give equal hashes wherever they stand."""
-    powers = _powers(HASH_BASE, data.size)
-    sums = np.zeros(data.size + 1, np.uint64)
-    np.cumsum((data + np.uint64(1)) * powers, out=sums[1:])
-    back = _powers(HASH_INVERSE, data.size)
-    return mixed((sums[ends] - sums[starts]) * back[starts])
+    near, far = _power_tables(HASH_BASE, data.size + 1)
+    sums = np.multiply.outer(far, near).ravel()[:data.size + 1]
+    sums[0] = 0
+    sums[1:] *= data + np.uint16(1)
+    np.cumsum(sums, out=sums)
+    near, far = _power_tables(HASH_INVERSE, data.size + 1)
+    return mixed((sums[ends] - sums[starts]) * far[(starts + 1) >> 10] * near[(starts + 1) & 1023])
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
