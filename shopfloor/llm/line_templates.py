@@ -45,7 +45,8 @@ def tree_lines(documents: DataFrame, with_words: bool) -> DataFrame:
         leading = np.zeros(first.size, np.uint64)
         for width in range(1, LEADING_WORDS + 1):
             own = (sizes == width) if width < LEADING_WORDS else (sizes >= width)
-            leading[own] = window_hashes(words, width)[first[own]]
+            heads = words[first[own][:, None] + np.arange(width)].ravel()
+            leading[own] = window_hashes(heads, width)[::width]
         leaves = leading + sizes.astype(np.uint64)
         kept = sizes > 0
         if with_words:
