@@ -3,8 +3,9 @@
 The terms of the benchmark get weights from their document frequency over the
 whole corpus. A randomised singular value decomposition of the benchmark's
 TF-IDF passages, summed over tasks, gives a space of few dimensions. All
-documents are cut into overlapping windows there; windows with a high cosine to
-an item are candidates. The longest common subsequence with the item's words
+documents are cut into overlapping windows there, and all items into pieces of a
+window's length; windows with a high cosine to any piece of an item are
+candidates. The longest common subsequence with the whole item's words
 then decides, and for weaker matches the item's closing words (its answer) must
 be there too, which keeps paraphrases and drops texts on a like subject.
 Items that stand in a document word for word are also looked up by their first
@@ -33,6 +34,8 @@ ANSWER_WORDS = 5
 HALF = 8
 WIDTHS = (2 * HALF, 4 * HALF, 8 * HALF)
 SLOT_BITS = 20
+ITEM_WORD_SLOTS = 4194301
+CANDIDATES_AT_ONCE = 1 << 14
 
 
 class Terms:
@@ -64,6 +67,12 @@ class Item:
         """The longest window that the item fills, or the shortest one."""
         return max([w for w in WIDTHS if w <= self.words.size], default=WIDTHS[0])
 
+    @property
+    def piece_starts(self) -> list[int]:
+        """Where pieces of that width begin that together cover the whole item; the last one ends with it."""
+        last = max(0, self.words.size - self.width)
+        return [*range(0, last, self.width), last]
+
 
 class WholeItems:
     """Finds items that stand in texts word for word, by the hash of their first words."""
@@ -169,52 +178,75 @@ def _search(documents: DataFrame, items: list[Item], name_type: str, terms: Term
             least_cosine: float, least_weight: float, sure: float, likely: float) -> DataFrame:
     by_width = {}
     for width in WIDTHS:
-        own = [i for i, item in enumerate(items) if item.width == width and item.words.size >= LEAST_WORDS]
-        vectors = np.zeros((len(own), space.shape[1]), np.float32)
-        for row, i in enumerate(own):
-            vectors[row] = space[terms(items[i].words[:width])[1]].sum(axis=0)
-        if own:
+        pieces = [(i, start) for i, item in enumerate(items) if item.width == width and item.words.size >= LEAST_WORDS
+                  for start in item.piece_starts]
+        vectors = np.zeros((len(pieces), space.shape[1]), np.float32)
+        for row, (i, start) in enumerate(pieces):
+            vectors[row] = space[terms(items[i].words[start:start + width])[1]].sum(axis=0)
+        if pieces:
             lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
-            by_width[width] = np.array(own), vectors / lengths[:, None], least_weight * lengths
+            by_width[width] = np.array(pieces), vectors / lengths[:, None], least_weight * lengths
+    sizes = np.array([item.words.size for item in items])
+    item_words = np.zeros(ITEM_WORD_SLOTS, bool)  # pairs of item and term; those that share a slot only add candidates
+    for i, item in enumerate(items):
+        item_words[(i * terms.hashes.size + terms(item.words)[1]) % ITEM_WORD_SLOTS] = True
     masks = [word_masks(item.words) for item in items]
     answers = [word_masks(item.words[-ANSWER_WORDS:]) for item in items]
     whole = WholeItems(items)
     useful = np.abs(space).max(axis=1, initial=0) > 0
     kind = pa.array([item.name for item in items]).type
 
+    def enough_words(at: np.ndarray, which: np.ndarray, low: np.ndarray, high: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """Whether the words from ``low`` to ``high`` include so many of the item's that they can match."""
+        enough = []
+        for part in range(0, low.size, CANDIDATES_AT_ONCE):
+            own = slice(part, part + CANDIDATES_AT_ONCE)
+            begin, end = np.searchsorted(at, low[own]), np.searchsorted(at, high[own])
+            ends = np.cumsum(end - begin)
+            place = np.repeat(end - ends, end - begin) + np.arange(ends[-1])
+            keys = np.repeat(item[own] * terms.hashes.size, end - begin) + which[place]
+            shared = np.concatenate([[0], np.cumsum(item_words[keys % ITEM_WORD_SLOTS])])
+            enough.append(shared[ends] - shared[ends - end + begin] >= likely * sizes[item[own]])
+        return np.concatenate(enough) if enough else np.zeros(0, bool)
+
     def candidates(words: np.ndarray):
-        """(first word, end word, item, cosine) of windows close to an item."""
+        """(first word, end word, item, where it would begin, cosine) of windows close to a piece of an item."""
         at, which = terms(words)
-        at, which = at[useful[which]], which[useful[which]]
-        once = ~pd.Series(at // HALF * useful.size + which).duplicated().to_numpy()  # repeated words add no likeness
-        block, which = at[once] // HALF, which[once]
+        steering = useful[which]
+        block, term = at[steering] // HALF, which[steering]
+        once = ~pd.Series(block * useful.size + term).duplicated().to_numpy()  # repeated words add no likeness
+        block, term = block[once], term[once]
         sums = np.zeros((-(-words.size // (8 * HALF)) * 8 + 8, space.shape[1]), np.float32)
-        if block.size:
-            heads = np.flatnonzero(np.diff(block, prepend=-1))
-            sums[block[heads]] = np.add.reduceat(space[which], heads, axis=0)
+        heads = np.flatnonzero(np.diff(block, prepend=-1))
+        nth = np.arange(block.size) - np.repeat(heads, np.diff(heads, append=block.size))
+        for n in range(HALF):
+            sums[block[nth == n]] += space[term[nth == n]]
         for width in WIDTHS:
             if width in by_width:
-                own, vectors, least = by_width[width]
+                pieces, vectors, least = by_width[width]
                 windows = sums[:-1] + sums[1:]
                 lengths = np.maximum(np.linalg.norm(windows, axis=1), 1e-9)
-                step = max(1, (1 << 20) // len(own))
+                step = max(1, (1 << 20) // len(pieces))
                 for low in range(0, len(windows), step):
                     along, length = windows[low:low + step] @ vectors.T, lengths[low:low + step, None]
-                    for row, column in np.argwhere((along >= least) & (along >= least_cosine * length)).tolist():
-                        first = (low + row) * width // 2
-                        yield first, first + width, int(own[column]), float(along[row, column] / length[row, 0])
+                    row, column = np.divmod(np.flatnonzero(along >= np.maximum(least, least_cosine * length)), len(pieces))
+                    first, (item, start) = (low + row) * width // 2, pieces[column].T
+                    begin = first - start
+                    close = enough_words(at, which, begin - width, begin + sizes[item] + width, item)
+                    cosine = along[row, column] / length[row, 0]
+                    yield from zip(*(x[close].tolist() for x in (first, first + width, item, begin, cosine)), strict=True)
             sums = sums[0::2] + sums[1::2]
 
     def measure(data: np.ndarray, offsets: np.ndarray) -> list:
         words, _, _, word_offsets = plain_words(data, offsets)
         found: dict[tuple[int, int], tuple] = dict.fromkeys(whole(words, word_offsets), (1.0, True, 1.0))
-        for first, end, i, cosine in candidates(words):
-            size = items[i].words.size
+        for first, end, i, begin, cosine in candidates(words):
+            size, width = items[i].words.size, end - first
             low, high = np.searchsorted(word_offsets, [first, min(end, words.size) - 1], "right") - 1
             for text in range(low, high + 1):
                 if found.get((text, i), (0,))[0] == 1:
                     continue
-                span = words[max(first - end + first, word_offsets[text]):min(first + size + (end - first), word_offsets[text + 1])].tolist()
+                span = words[max(begin - width, word_offsets[text]):max(0, min(begin + size + width, word_offsets[text + 1]))].tolist()
                 share = common_subsequence(span, masks[i], size) / size
                 if share < likely or share <= found.get((text, i), (0,))[0]:
                     continue
@@ -235,8 +267,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, dimensions: int
     """A row for each pair of a document (doc_id, text) and a benchmark item (item_id, text) that it holds.
 
     ``matched_share`` is the part of the item's words that stand in the document in the same order, near each
-    other. A pair is reported from ``sure`` on, or from ``likely`` on if the item's last words are there too
-    (``answered``). A candidate window has a cosine of ``least_cosine`` to the item and holds ``least_weight`` of
+    other, wherever in the item they stand. A pair is reported from ``sure`` on, or from ``likely`` on if the item's last words are there too
+    (``answered``). A candidate window has a cosine of ``least_cosine`` to a piece of the item and holds ``least_weight`` of
     its length in that direction. Items that stand there word for word are found without it and have a cosine of 1;
     items of under eight words are found only so. Null items and those without a word are not searched for. Case and
     punctuation do not count.

@@ -74,6 +74,20 @@ def test_items_that_many_documents_hold_are_found(spark):
     assert found == {(i, held[i % 3][0]) for i in range(300)}
 
 
+def test_later_parts_of_items_are_found(spark):
+    # Made-up items: introductions, each before two questions; documents hold a question alone.
+    draw = random.Random(6)
+    word = lambda: "".join(draw.choice("bdfgklmnprst") + draw.choice("aeiou") for _ in range(3))
+    filler = lambda n: " ".join(word() for _ in range(n))
+    sizes = [(24, 38), (24, 38), (64, 110), (64, 110), (150, 240), (150, 240)]
+    parts = [(filler(first), filler(then)) for first, then in sizes]
+    items = [(10 * i + j, f"{parts[i][0]} {parts[j][1]}") for i in range(6) for j in range(6) if i // 2 == j // 2]
+    rows = [(j, f"{filler(90)} {parts[j][1]} {filler(70)}") for j in range(6)] + [(i, filler(200)) for i in range(20, 80)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = leaks.benchmark_leaks(documents, spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i % 10, i) for i, _ in items}
+
+
 def test_terms_that_share_a_slot_are_all_found():
     draw = np.random.default_rng(3)
     near = draw.integers(0, 2**63, 50, dtype=np.uint64)[:, None] + np.arange(4, dtype=np.uint64)
