@@ -30,3 +30,14 @@ def test_stages_take_odd_rows(spark, data_dir, odd_documents):
     for name, stage in corpus_pipeline.STAGES:
         for documents in (odd_documents, odd_documents.limit(0)):
             assert stage(spark, documents, folder).count() >= 0, name
+
+
+def test_documents_with_the_end_of_a_benchmark_item_are_dropped(spark, tmp_path):
+    # Made-up items: two introductions, each before two questions; a document holds a question alone.
+    text = lambda name, size: " ".join(f"{name}{i}" for i in range(size))
+    items = [(i, f"{text('intro' + 'ab'[i // 2], 64)} {text('question' + 'ab'[i % 2], 110)}") for i in range(4)]
+    spark.createDataFrame(items, "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(i, text(f"other{i}x", 200)) for i in range(30)] + [(30, f"{text('before', 80)} {text('questiona', 110)} {text('after', 80)}")]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, documents, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in kept) == list(range(30))
