@@ -21,13 +21,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.llm.text_arrays import owners, text_slices, unique_units, word_spans
+from shopfloor.llm.text_arrays import SPACES, distinct_units, owners, text_slices, word_spans
 
 # How a text is split before byte-pair encoding.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # UTF-8 lead bytes of white space outside ASCII; texts that hold one of these pairs are encoded in one go.
 WIDE_SPACES = ((0xC2, 0x85), (0xC2, 0xA0), (0xE1, 0x9A), (0xE2, 0x80), (0xE2, 0x81), (0xE3, 0x80))
-CACHE = 1 << 18
 PIECES = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, tokens binary"
 
 
@@ -40,18 +39,18 @@ def read_added_tokens(tokenizer_file: str) -> dict[str, int]:
 class Encoder:
     """Byte-pair ids of many texts.
 
-    No token runs from a word into the white space behind it, so each word is encoded once, together with the
-    white space before it, and looked up afterwards. Texts that hold an added token are encoded in one go.
+    No token runs from a word into the white space behind it, so each distinct word is encoded once, together with
+    the white space before it. These words are encoded in one run and told apart by the bytes of their tokens. The
+    ends of a text, and texts that hold an added token, are encoded by themselves.
     """
 
     def __init__(self, ranks: str, added_tokens: dict[str, int] | None = None):
         lines = (line.split() for line in ranks.splitlines() if line)
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens=added_tokens or {},
-                                          mergeable_ranks={base64.b64decode(a): int(b) for a, b in lines
-                                                           if int(b) not in (added_tokens or {}).values()})
-        self.markers = tuple(added_tokens or ())
+        tokens = {base64.b64decode(a): int(b) for a, b in lines if int(b) not in (added_tokens or {}).values()}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens=added_tokens or {}, mergeable_ranks=tokens)
+        self.token_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
+        self.token_bytes[list(tokens.values())] = [len(x) for x in tokens]
         self.added = re.compile("|".join(map(re.escape, added_tokens)).encode()) if added_tokens else None
-        self.known: dict[str, np.ndarray] = {}
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts behind each other, and where each text's ids begin."""
@@ -65,28 +64,37 @@ class Encoder:
         inner = np.ones(ends.size, bool)
         inner[(word_offsets[1:] - 1)[np.diff(word_offsets) > 0]] = False  # the last word takes what follows it
         inner &= ~whole[owners(word_offsets)]
-        cuts = np.union1d(offsets, ends[inner])
-        units, which = unique_units(data, cuts)
-        ids = [self.encode(x) for x in units]
-        if not ids:
+        cuts = np.sort(np.concatenate([offsets, ends[inner]]), kind="stable")
+        cuts = cuts[np.diff(cuts, prepend=-1) > 0]
+        if cuts.size < 2:
             return np.zeros(0, np.uint32), np.zeros(offsets.size, np.int64)
-        sizes, flat = np.array([x.size for x in ids]), np.concatenate(ids)
+        units, which = distinct_units(data, cuts)
+        alone = np.zeros(len(units), bool)
+        alone[which[np.searchsorted(cuts, offsets[:-1][whole])]] = True
+        flat, starts, sizes = self.encode_units(units, alone)
         lengths = sizes[which]
         places = np.concatenate([[0], np.cumsum(lengths)])
-        shift = (np.cumsum(sizes) - sizes)[which] - places[:-1]
-        return flat[np.repeat(shift, lengths) + np.arange(places[-1])], places[np.searchsorted(cuts, offsets)]
+        return flat[np.repeat(starts[which] - places[:-1], lengths) + np.arange(places[-1])], places[np.searchsorted(cuts, offsets)]
+
+    def encode_units(self, units: pa.Array, alone: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all units in any order, and where each unit's ids begin and how many they are."""
+        bounds = np.frombuffer(units.buffers()[1], np.int64)[:len(units) + 1]
+        data = np.frombuffer(units.buffers()[2], np.uint8)[:bounds[-1]]
+        alone = alone | ~SPACES[data[bounds[:-1]]] | SPACES[data[bounds[1:] - 1]]
+        widths = np.diff(bounds)
+        ids = self.encoding.encode_to_numpy(data[np.repeat(~alone, widths)].tobytes().decode(), disallowed_special=())
+        token_ends = np.cumsum(self.token_bytes[ids])
+        unit_ends = np.searchsorted(token_ends, np.cumsum(widths[~alone]), "right")
+        own = [self.encode(x) for x in units.filter(pa.array(alone)).to_pylist()]
+        sizes = np.zeros(len(units), np.int64)
+        sizes[~alone], sizes[alone] = np.diff(unit_ends, prepend=0), [x.size for x in own]
+        starts = np.zeros(len(units), np.int64)
+        starts[~alone] = unit_ends - sizes[~alone]
+        starts[alone] = ids.size + np.cumsum(sizes[alone]) - sizes[alone]
+        return np.concatenate([ids, *own]), starts, sizes
 
     def encode(self, unit: str) -> np.ndarray:
-        found = self.known.get(unit)
-        if found is None:
-            if len(self.known) >= CACHE:
-                self.known.clear()
-            marked = any(marker in unit for marker in self.markers)
-            ids = self.encoding.encode(unit, allowed_special="all") if marked else self.encoding.encode_ordinary(unit)
-            found = np.array(ids, np.uint32)
-            if len(unit) < 64:
-                self.known[unit] = found
-        return found
+        return self.encoding.encode_to_numpy(unit, allowed_special="all")
 
 
 def cut_lengths(tokens: int, capacity: int, spare: float = 0.02) -> Iterator[tuple[int, int]]:

@@ -107,11 +107,17 @@ def letter_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, ends, inside, run_offsets
 
 
-def unique_units(data: np.ndarray, cuts: np.ndarray) -> tuple[list[str], np.ndarray]:
+def distinct_units(data: np.ndarray, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The distinct strings between neighbouring cuts, and for each place which of them stands there."""
     buffers = [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)]
     units = pa.Array.from_buffers(pa.large_string(), cuts.size - 1, buffers).dictionary_encode()
-    return units.dictionary.to_pylist(), units.indices.to_numpy()
+    return units.dictionary, units.indices.to_numpy()
+
+
+def unique_units(data: np.ndarray, cuts: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """``distinct_units`` as Python strings."""
+    units, which = distinct_units(data, cuts)
+    return units.to_pylist(), which
 
 
 def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
