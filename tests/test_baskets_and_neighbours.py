@@ -29,6 +29,16 @@ def test_common_buyers_equal_comparing_all_products(spark, monkeypatch, block, a
     assert {tuple(x) for x in found} == expected and len(found) == len(expected)
 
 
+def test_a_customer_of_the_whole_catalogue_adds_few_pairs(spark):
+    """Product i has i % 7 buyers besides the one who buys all 2,000."""
+    products = spark.range(2000).selectExpr("format_string('p%04d', id) product_code", "id % 7 + 1 buyers", "id % 8 block", "id slot")
+    bought = products.selectExpr("'all' user_uuid", "product_code")
+    pairs = baskets.shared_by_largest(baskets.with_largest_customers(bought, products, ["all"]), 5).collect()
+    assert len(pairs) == 2000 * 6 - 6
+    assert {p for x in pairs for p in (x.slot, x.other_slot)} == set(range(2000))
+    assert all({x.slot, x.other_slot} & {0, 7, 14, 21, 28, 35} for x in pairs)
+
+
 def test_no_sales_give_no_pairs(spark):
     none = spark.createDataFrame([], "user_uuid string, product_code string")
     assert baskets.products_bought_together(none, baskets.product_buyers(none)).count() == 0
