@@ -8,14 +8,15 @@ window's length; windows with a high cosine to any piece of an item are
 candidates. The longest common subsequence with the whole item's words
 then decides, and for weaker matches the item's closing words (its answer) must
 be there too, which keeps paraphrases and drops texts on a like subject.
-Items that stand in a document word for word are also looked up by their first
-words, so they are found however common their words are.
+Documents that share a run of eight words with any part of an item are compared
+with it, too, so copied passages are found however common their words are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -29,17 +30,17 @@ from shopfloor.llm.text_arrays import flat_map_texts, owners, plain_words, text_
 
 ITEMS_AT_ONCE = 2000
 LEAST_WORDS = 8
-HEAD_WORDS = 8
 ANSWER_WORDS = 5
 HALF = 8
 WIDTHS = (2 * HALF, 4 * HALF, 8 * HALF)
 SLOT_BITS = 20
 ITEM_WORD_SLOTS = 4194301
 CANDIDATES_AT_ONCE = 1 << 14
+RUNS_AT_ONCE = 1 << 20
 
 
 class Terms:
-    """The numbers of the benchmark's words, by ascending hash; a table over the first hash bits finds them quickly."""
+    """Numbers of the benchmark's words, or runs of words, by ascending hash; a table over the first bits finds them."""
 
     def __init__(self, hashes: np.ndarray):
         self.hashes = hashes
@@ -74,28 +75,36 @@ class Item:
         return [*range(0, last, self.width), last]
 
 
-class WholeItems:
-    """Finds items that stand in texts word for word, by the hash of their first words."""
+class SharedRuns:
+    """Finds where texts share a run of LEAST_WORDS words with an item, in any part of it; shorter items are one run."""
 
     def __init__(self, items: list[Item]):
-        self.items = items
-        self.heads: dict[int, dict[int, list[int]]] = {}
+        listed: dict[int, list[pd.DataFrame]] = {}
         for i, item in enumerate(items):
-            width = min(item.words.size, HEAD_WORDS)
-            head = int(window_hashes(item.words[:width], width)[0])
-            self.heads.setdefault(width, {}).setdefault(head, []).append(i)
-
-    def __call__(self, words: np.ndarray, word_offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-        """(text, item) for each place of an item."""
-        for width, heads in self.heads.items():
-            runs, listed = window_hashes(words, width), np.sort(np.array(list(heads), np.uint64))
-            at = np.flatnonzero(listed[np.minimum(np.searchsorted(listed, runs), listed.size - 1)] == runs)
-            texts = np.searchsorted(word_offsets, at, "right") - 1
-            for place, text, end in zip(at.tolist(), texts.tolist(), word_offsets[texts + 1].tolist(), strict=True):
-                for i in heads[int(runs[place])]:
-                    own = self.items[i].words
-                    if place + own.size <= end and np.array_equal(words[place:place + own.size], own):
-                        yield text, i
+            width = min(item.words.size, LEAST_WORDS)
+            runs = pd.DataFrame({"run": window_hashes(item.words, width), "item": i}).drop_duplicates("run")
+            listed.setdefault(width, []).append(runs.assign(start=runs.index))
+        self.by_width = {}
+        for width, parts in listed.items():
+            runs = pd.concat(parts).sort_values("run", kind="stable")
+            hashes, first = np.unique(runs["run"].to_numpy(), return_index=True)
+            self.by_width[width] = Terms(hashes), np.append(first, len(runs)), runs["item"].to_numpy(), runs["start"].to_numpy()
+
+    def __call__(self, words: np.ndarray, word_offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """Arrays of texts, items and the places where the items would begin."""
+        for width, (known, offsets, items, starts) in self.by_width.items():
+            at, run = known(window_hashes(words, width))
+            text = np.searchsorted(word_offsets, at, "right") - 1
+            inside = at + width <= word_offsets[text + 1]
+            at, run, text = at[inside], run[inside], text[inside]
+            ends = np.cumsum(offsets[run + 1] - offsets[run])
+            cuts = np.searchsorted(ends, np.arange(0, ends.max(initial=0), RUNS_AT_ONCE), "right")
+            for low, high in pairwise([*cuts, at.size]):
+                first, count = offsets[run[low:high]], offsets[run[low:high] + 1] - offsets[run[low:high]]
+                place = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+                shared = pd.DataFrame({"text": np.repeat(text[low:high], count), "item": items[place],
+                                       "begin": np.repeat(at[low:high], count) - starts[place]})
+                yield shared.drop_duplicates().to_numpy().T
 
 
 def document_frequencies(documents: DataFrame, terms: Terms) -> tuple[np.ndarray, int]:
@@ -186,13 +195,14 @@ def _search(documents: DataFrame, items: list[Item], name_type: str, terms: Term
         if pieces:
             lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
             by_width[width] = np.array(pieces), vectors / lengths[:, None], least_weight * lengths
-    sizes = np.array([item.words.size for item in items])
+    sizes = np.array([item.words.size for item in items], np.int64)
+    widths = np.array([item.width for item in items], np.int64)
     item_words = np.zeros(ITEM_WORD_SLOTS, bool)  # pairs of item and term; those that share a slot only add candidates
     for i, item in enumerate(items):
         item_words[(i * terms.hashes.size + terms(item.words)[1]) % ITEM_WORD_SLOTS] = True
     masks = [word_masks(item.words) for item in items]
     answers = [word_masks(item.words[-ANSWER_WORDS:]) for item in items]
-    whole = WholeItems(items)
+    runs = SharedRuns(items)
     useful = np.abs(space).max(axis=1, initial=0) > 0
     kind = pa.array([item.name for item in items]).type
 
@@ -209,9 +219,8 @@ def _search(documents: DataFrame, items: list[Item], name_type: str, terms: Term
             enough.append(shared[ends] - shared[ends - end + begin] >= likely * sizes[item[own]])
         return np.concatenate(enough) if enough else np.zeros(0, bool)
 
-    def candidates(words: np.ndarray):
+    def candidates(words: np.ndarray, at: np.ndarray, which: np.ndarray):
         """(first word, end word, item, where it would begin, cosine) of windows close to a piece of an item."""
-        at, which = terms(words)
         steering = useful[which]
         block, term = at[steering] // HALF, which[steering]
         once = ~pd.Series(block * useful.size + term).duplicated().to_numpy()  # repeated words add no likeness
@@ -239,21 +248,38 @@ def _search(documents: DataFrame, items: list[Item], name_type: str, terms: Term
 
     def measure(data: np.ndarray, offsets: np.ndarray) -> list:
         words, _, _, word_offsets = plain_words(data, offsets)
-        found: dict[tuple[int, int], tuple] = dict.fromkeys(whole(words, word_offsets), (1.0, True, 1.0))
-        for first, end, i, begin, cosine in candidates(words):
-            size, width = items[i].words.size, end - first
+        at, which = terms(words)
+        found: dict[tuple[int, int], tuple] = {}
+
+        def compare(text: int, i: int, begin: int, cosine: float | None) -> None:
+            size, width, best = items[i].words.size, items[i].width, found.get((text, i), (0,))[0]
+            if best == 1:
+                return
+            span = words[max(begin - width, word_offsets[text]):max(0, min(begin + size + width, word_offsets[text + 1]))].tolist()
+            share = common_subsequence(span, masks[i], size) / size
+            if share < likely or share <= best:
+                return
+            tail = min(ANSWER_WORDS, size)
+            answered = common_subsequence(span, answers[i], tail) == tail
+            if share >= sure or answered:
+                found[text, i] = share, answered, cosine
+
+        copied = {}
+        for text, item, begin in runs(words, word_offsets):
+            low, high = begin - widths[item], begin + sizes[item] + widths[item]
+            close = (sizes[item] < LEAST_WORDS) | enough_words(at, which, low, high, item)
+            for t, i, b in zip(*(x[close].tolist() for x in (text, item, begin)), strict=True):
+                end = b + items[i].words.size
+                if word_offsets[t] <= b and end <= word_offsets[t + 1] and np.array_equal(words[b:end], items[i].words):
+                    found[t, i] = 1.0, True, 1.0
+                elif end - b >= LEAST_WORDS:
+                    copied[t, i, b // HALF] = b  # the words around are compared, too, so one of near places will do
+        for first, end, i, begin, cosine in candidates(words, at, which):
             low, high = np.searchsorted(word_offsets, [first, min(end, words.size) - 1], "right") - 1
             for text in range(low, high + 1):
-                if found.get((text, i), (0,))[0] == 1:
-                    continue
-                span = words[max(begin - width, word_offsets[text]):max(0, min(begin + size + width, word_offsets[text + 1]))].tolist()
-                share = common_subsequence(span, masks[i], size) / size
-                if share < likely or share <= found.get((text, i), (0,))[0]:
-                    continue
-                tail = min(ANSWER_WORDS, size)
-                answered = common_subsequence(span, answers[i], tail) == tail
-                if share >= sure or answered:
-                    found[text, i] = share, answered, cosine
+                compare(text, i, begin, cosine)
+        for (text, i, _), begin in copied.items():
+            compare(text, i, begin, None)
         keys = sorted(found)
         shares, answered, cosines = zip(*(found[k] for k in keys), strict=True) if keys else ((), (), ())
         return [np.array([text for text, _ in keys], np.int64), pa.array([items[i].name for _, i in keys], kind),
@@ -267,11 +293,12 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, dimensions: int
     """A row for each pair of a document (doc_id, text) and a benchmark item (item_id, text) that it holds.
 
     ``matched_share`` is the part of the item's words that stand in the document in the same order, near each
-    other, wherever in the item they stand. A pair is reported from ``sure`` on, or from ``likely`` on if the item's last words are there too
-    (``answered``). A candidate window has a cosine of ``least_cosine`` to a piece of the item and holds ``least_weight`` of
-    its length in that direction. Items that stand there word for word are found without it and have a cosine of 1;
-    items of under eight words are found only so. Null items and those without a word are not searched for. Case and
-    punctuation do not count.
+    other, wherever in the item they stand. A pair is reported from ``sure`` on, or from ``likely`` on if the item's
+    last words are there too (``answered``). Compared are windows with a cosine of ``least_cosine`` to a piece of the
+    item that hold ``least_weight`` of its length in that direction, and places that share eight words in a row with
+    any part of the item. ``cosine`` is null where only such a run led to the pair, and 1 for items that stand there word
+    for word; items of under eight words are found only so. Null items and those without a word are not searched
+    for. Case and punctuation do not count.
 
     The items are taken in blocks of 2,000, so what is broadcast stays bounded; each block reads the documents
     twice.

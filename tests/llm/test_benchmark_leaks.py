@@ -88,6 +88,35 @@ def test_later_parts_of_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(i % 10, i) for i, _ in items}
 
 
+def test_copies_without_the_first_words_of_items_are_found(spark):
+    # Made-up items that repeat a few words; documents leave out the first ones.
+    draw = random.Random(9)
+    word = lambda: "".join(draw.choice("bdfgklmnprst") + draw.choice("aeiou") for _ in range(3))
+    items = [(i, [w for w in (word(), word(), word()) for _ in range(4 + i)]) for i in range(12)]
+    filler = lambda n: " ".join(word() for _ in range(n))
+    rows = [(i, f"{filler(60)} {' '.join(item[1 + i % 2:])} {filler(50)}") for i, item in items] + [(i, filler(150)) for i in range(20, 80)]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in items], "item_id bigint, text string")
+    found = leaks.benchmark_leaks(spark.createDataFrame(rows, "doc_id bigint, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i, _ in items}
+
+
+def test_shared_runs_equal_brute_force(monkeypatch):
+    draw = np.random.default_rng(5)
+    items = [leaks.Item(i, draw.integers(0, 2, size, dtype=np.uint64)) for i, size in enumerate(draw.integers(1, 30, 40))]
+    offsets = np.concatenate([[0], np.cumsum(draw.integers(0, 60, 30))])
+    words = draw.integers(0, 2, offsets[-1], dtype=np.uint64)
+    expected = set()
+    for item in items:
+        width, first = min(item.words.size, 8), {}
+        for start in range(item.words.size - width + 1):
+            first.setdefault(tuple(item.words[start:start + width]), start)
+        expected |= {(text, item.name, at - first[run]) for text, (low, high) in enumerate(zip(offsets, offsets[1:]))
+                     for at in range(low, high - width + 1) if (run := tuple(words[at:at + width])) in first}
+    for at_once in (1 << 20, 50):
+        monkeypatch.setattr(leaks, "RUNS_AT_ONCE", at_once)
+        assert {hit for part in leaks.SharedRuns(items)(words, offsets) for hit in zip(*part.tolist())} == expected
+
+
 def test_terms_that_share_a_slot_are_all_found():
     draw = np.random.default_rng(3)
     near = draw.integers(0, 2**63, 50, dtype=np.uint64)[:, None] + np.arange(4, dtype=np.uint64)

@@ -41,3 +41,14 @@ def test_documents_with_the_end_of_a_benchmark_item_are_dropped(spark, tmp_path)
     documents = spark.createDataFrame(rows, "doc_id bigint, text string")
     kept = corpus_pipeline.drop_benchmark_leaks(spark, documents, str(tmp_path)).collect()
     assert sorted(r.doc_id for r in kept) == list(range(30))
+
+
+def test_documents_that_leave_out_the_first_word_of_an_item_are_dropped(spark, tmp_path):
+    # A made-up item that repeats three words.
+    item = ["left"] * 9 + ["right"] * 9 + ["stop"] * 9
+    spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    text = lambda name, size: " ".join(f"{name}{i}" for i in range(size))
+    rows = [(i, text(f"other{i}x", 200)) for i in range(30)] + [(30, f"{text('before', 80)} {' '.join(item[1:])} {text('after', 80)}")]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, documents, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in kept) == list(range(30))
